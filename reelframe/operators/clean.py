@@ -190,6 +190,53 @@ SELECT row_id, show_id, type, title, director, "cast", country, date_added, rele
        strftime(date_added, '%B') AS month_added,
        TRY_CAST(nullif(regexp_extract(duration, '(\\d+)\\s*(\\w+)', 1), '') AS INTEGER) AS duration_value,
        nullif(regexp_extract(duration, '(\\d+)\\s*(\\w+)', 2), '') AS duration_unit,
-       list_transform(string_split(listed_in, ','), x -> {_strip_sql('x')}) AS genres
+       list_transform(string_split(listed_in, ','), lambda x: {_strip_sql('x')}) AS genres
 FROM parsed
 """
+
+SERVING_TABLE_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+kept AS (
+  SELECT row_id, show_id, type, title, coalesce(director, 'Unknown') AS director,
+         coalesce("cast", '') AS "cast", coalesce(country, 'Unknown') AS country, date_added,
+         release_year, coalesce(rating, 'Not Rated') AS rating, duration,
+         coalesce(listed_in, '') AS listed_in, coalesce(description, '') AS description,
+         year_added, month_added, duration_value, duration_unit, genres
+  FROM clean WHERE title IS NOT NULL
+)
+SELECT row_id, show_id, type, title, director, "cast", country, date_added, release_year, rating,
+       duration, listed_in, description,
+       coalesce(year_added::DOUBLE, (SELECT median(year_added::DOUBLE) FROM kept)) AS year_added,
+       month_added,
+       coalesce(duration_value::DOUBLE, (SELECT median(duration_value::DOUBLE) FROM kept)) AS duration_value,
+       duration_unit, genres,
+       CASE WHEN {_strip_sql('listed_in')} = '' THEN 'Unknown'
+            ELSE {_strip_sql("split_part(listed_in, ',', 1)")} END AS primary_genre,
+       {_strip_sql("split_part(country, ',', 1)")} AS primary_country,
+       CASE WHEN director = 'Unknown' THEN 0 ELSE 1 END AS director_known
+FROM kept
+"""
+
+DROP_EXACT_DUPLICATES_SQL = """
+SELECT min(row_id) AS row_id, show_id, type, title, director, "cast", country, date_added,
+       release_year, rating, duration, listed_in, description
+FROM catalog_raw
+GROUP BY show_id, type, title, director, "cast", country, date_added, release_year, rating,
+         duration, listed_in, description
+"""
+
+TRIM_STRINGS_SQL = f"""
+SELECT row_id, {', '.join(f'{_trim_null_sql(c)} AS {c}' for c in
+                          ['show_id', 'type', 'title', 'director', '"cast"', 'country', 'date_added'])},
+       release_year, {', '.join(f'{_trim_null_sql(c)} AS {c}' for c in
+                                ['rating', 'duration', 'listed_in', 'description'])}
+FROM catalog_raw
+"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT row_id,
+       coalesce(duration_value::DOUBLE, (SELECT median(duration_value::DOUBLE) FROM clean)) AS duration_value,
+       coalesce(year_added::DOUBLE, (SELECT median(year_added::DOUBLE) FROM clean)) AS year_added
+FROM clean
+"""

@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from reelframe import schema as S
 from reelframe.functions import round_half_even
+from reelframe.operators.clean import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.ranking import dense_positions, top_k
 
-COUNT = F.count(F.lit(1))
+
+def _rows():
+    """count(*) as a column."""
+    return F.count(F.lit(1))
 
 
 def _count_by(df: DataFrame, *keys: str) -> DataFrame:
-    return df.groupBy(*keys).agg(COUNT.alias("n"))
+    return df.groupBy(*keys).agg(_rows().alias("n"))
 
 
 def type_mix(df: DataFrame, col: str = "type") -> DataFrame:
     """Count per non-null type and its percent of all rows (nulls included)."""
-    total = df.select(COUNT).scalar()
+    total = df.select(_rows()).scalar()
     counts = _count_by(df.filter(F.col(col).isNotNull()), col)
     return counts.select(col, "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
@@ -99,7 +103,7 @@ def duration_histogram(df: DataFrame, bins_by_type=None, col: str = "duration_va
 def overview_kpis(df: DataFrame) -> DataFrame:
     """Total, movies, shows, distinct primary countries, first and last year."""
     return df.agg(
-        COUNT.alias("total"),
+        _rows().alias("total"),
         F.count_if(F.col("type") == S.MOVIE).alias("movies"),
         F.count_if(F.col("type") == S.SHOW).alias("shows"),
         F.count_distinct("primary_country").alias("countries"),
@@ -138,14 +142,14 @@ def _scalar_top(counts: DataFrame, key: str):
 def eda_summary(df: DataFrame, since: int = 2008) -> DataFrame:
     """One row: size, type shares and the leading country, genre, rating and
     addition year, each with its count (null and 0 when none)."""
-    total = df.select(COUNT).scalar()
+    total = df.select(_rows()).scalar()
     country, country_n = _scalar_top(
         _count_by(df.filter(F.col("country").isNotNull() & (F.col("country") != S.UNKNOWN)), "country"),
         "country")
     genre, genre_n = _scalar_top(_count_by(df.select(F.explode("genres").alias("genre")), "genre"), "genre")
     rating, rating_n = _scalar_top(_count_by(df.filter(F.col("rating").isNotNull()), "rating"), "rating")
     year, year_n = _scalar_top(additions_per_year(df, since), "year_added")
-    shares = df.agg(COUNT.alias("N"), F.count_if(F.col("type") == S.MOVIE).alias("m"),
+    shares = df.agg(_rows().alias("N"), F.count_if(F.col("type") == S.MOVIE).alias("m"),
                     F.count_if(F.col("type") == S.SHOW).alias("s"))
     return shares.select(
         F.col("N").alias("total"),
@@ -162,7 +166,7 @@ def business_kpis(df: DataFrame) -> DataFrame:
     market, _ = _scalar_top(_count_by(df.filter(F.col("primary_country").isNotNull()),
                                       "primary_country"), "primary_country")
     rating, _ = _scalar_top(_count_by(df.filter(F.col("rating").isNotNull()), "rating"), "rating")
-    shares = df.agg(COUNT.alias("N"), F.count_if(F.col("type") == S.MOVIE).alias("m"),
+    shares = df.agg(_rows().alias("N"), F.count_if(F.col("type") == S.MOVIE).alias("m"),
                     F.count_if(F.col("director") == S.UNKNOWN).alias("u"))
     movie_pct = F.try_divide(F.col("m") * 100.0, F.col("N"))
     return shares.select(
@@ -199,3 +203,127 @@ def top_primary_values(df: DataFrame, k: int = 10,
     counts = _count_by(long, "field", "value")
     return top_k(counts, "value", k, partition_by=["field"]).select(
         "field", F.col("rank").cast("int").alias("rank"), "value", "n")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, for tests.
+
+
+TOP_GENRES_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+counts AS (SELECT g AS genre, count(*) AS n FROM clean, unnest(genres) AS t(g) GROUP BY g)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, genre) AS INTEGER) AS rank, genre, n
+FROM counts ORDER BY n DESC, genre LIMIT 10
+"""
+
+TOP_COUNTRIES_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+counts AS (SELECT country, count(*) AS n FROM clean
+           WHERE country IS NOT NULL AND country <> 'Unknown' GROUP BY country)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, country) AS INTEGER) AS rank, country, n
+FROM counts ORDER BY n DESC, country LIMIT 10
+"""
+
+TOP_RATINGS_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+counts AS (SELECT rating, count(*) AS n FROM clean WHERE rating IS NOT NULL GROUP BY rating)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, rating) AS INTEGER) AS rank, rating, n
+FROM counts ORDER BY n DESC, rating LIMIT 10
+"""
+
+TYPE_MIX_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT type, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM clean) AS pct
+FROM clean WHERE type IS NOT NULL GROUP BY type
+"""
+
+ADDITIONS_PER_YEAR_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT year_added, count(*) AS n FROM clean WHERE year_added >= 2008 GROUP BY year_added
+"""
+
+RELEASES_PER_YEAR_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT release_year, count(*) AS n FROM clean WHERE release_year >= 1990 GROUP BY release_year
+"""
+
+RATING_BY_TYPE_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT rating, type, count(*) AS n FROM srv GROUP BY rating, type
+"""
+
+ADDITIONS_BY_TYPE_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT year_added, type, count(*) AS n FROM srv GROUP BY year_added, type
+"""
+
+RELEASES_BY_TYPE_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT release_year, type, count(*) AS n FROM srv WHERE release_year >= 2000
+GROUP BY release_year, type
+"""
+
+RELEASE_TYPE_PIVOT_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT release_year, count(*) FILTER (WHERE type = 'Movie') AS movie,
+       count(*) FILTER (WHERE type = 'TV Show') AS tv_show
+FROM clean WHERE release_year BETWEEN 2000 AND 2021
+GROUP BY release_year ORDER BY release_year DESC LIMIT 5
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT count(*) AS total, count(*) FILTER (WHERE type = 'Movie') AS movies,
+       count(*) FILTER (WHERE type = 'TV Show') AS shows,
+       count(DISTINCT primary_country) AS countries,
+       min(release_year) AS first_year, max(release_year) AS last_year
+FROM srv
+"""
+
+DIRECTOR_KNOWN_RATE_BY_TYPE_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT type, round_even(100.0 * avg(director_known), 1) AS pct FROM srv GROUP BY type
+"""
+
+TOP_PRIMARY_VALUES_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL}),
+long AS (SELECT 'primary_genre' AS field, primary_genre AS value FROM srv
+         UNION ALL SELECT 'primary_country', primary_country FROM srv),
+counts AS (SELECT field, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY field, value),
+ranked AS (SELECT field, CAST(row_number() OVER (PARTITION BY field ORDER BY n DESC, value) AS INTEGER)
+                  AS rank, value, n FROM counts)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+EDA_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+c AS (SELECT country AS v, count(*) AS n FROM clean WHERE country IS NOT NULL AND country <> 'Unknown'
+      GROUP BY country ORDER BY n DESC, v LIMIT 1),
+g AS (SELECT x AS v, count(*) AS n FROM clean, unnest(genres) AS t(x) GROUP BY x
+      ORDER BY n DESC, v LIMIT 1),
+r AS (SELECT rating AS v, count(*) AS n FROM clean WHERE rating IS NOT NULL GROUP BY rating
+      ORDER BY n DESC, v LIMIT 1),
+y AS (SELECT year_added AS v, count(*) AS n FROM clean WHERE year_added >= 2008 GROUP BY year_added
+      ORDER BY n DESC, v LIMIT 1)
+SELECT count(*) AS total,
+       100.0 * count(*) FILTER (WHERE type = 'Movie') / count(*) AS movie_pct,
+       100.0 * count(*) FILTER (WHERE type = 'TV Show') / count(*) AS show_pct,
+       (SELECT v FROM c) AS top_country, coalesce((SELECT n FROM c), 0) AS top_country_n,
+       (SELECT v FROM g) AS top_genre, coalesce((SELECT n FROM g), 0) AS top_genre_n,
+       (SELECT v FROM r) AS top_rating, coalesce((SELECT n FROM r), 0) AS top_rating_n,
+       (SELECT v FROM y) AS peak_added_year, coalesce((SELECT n FROM y), 0) AS peak_added_n
+FROM clean
+"""
+
+BUSINESS_KPIS_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT count(*) AS total,
+       100.0 * count(*) FILTER (WHERE type = 'Movie') / count(*) AS movie_pct,
+       100.0 - 100.0 * count(*) FILTER (WHERE type = 'Movie') / count(*) AS show_pct,
+       (SELECT primary_country FROM srv WHERE primary_country IS NOT NULL GROUP BY primary_country
+        ORDER BY count(*) DESC, primary_country LIMIT 1) AS top_market,
+       (SELECT rating FROM srv WHERE rating IS NOT NULL GROUP BY rating
+        ORDER BY count(*) DESC, rating LIMIT 1) AS top_rating,
+       100.0 * count(*) FILTER (WHERE director = 'Unknown') / count(*) AS missing_director_pct
+FROM srv
+"""

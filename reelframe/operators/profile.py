@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelframe import schema as S
 from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
+from reelframe.operators.clean import CLEAN_CATALOG_SQL
 
 
 def _unpivot_one_row(row: DataFrame, cols: list[str], name: str = "column",
@@ -157,3 +158,53 @@ def catalog_validation_report(raw: DataFrame) -> DataFrame:
     repeats = (raw.select(S.ID).join(kept.select(S.ID), S.ID, "left_anti")
                .select(S.ID, F.lit("repeat").alias("issue")))
     return per_row.unionByName(repeats)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, for tests.
+
+
+NULL_COUNTS_SQL = "UNPIVOT (SELECT " + ", ".join(
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in S.RAW_COLUMNS
+) + " FROM catalog_raw) ON COLUMNS(*) INTO NAME \"column\" VALUE n"
+
+PLACEHOLDER_COUNTS_SQL = "SELECT * FROM (UNPIVOT (SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE \"{c}\" = 'Not Given') AS \"{c}\"" for c in S.RAW_COLUMNS
+    if c not in ("row_id", "release_year")
+) + " FROM catalog_raw) ON COLUMNS(*) INTO NAME \"column\" VALUE n) WHERE n > 0"
+
+DUPLICATE_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM catalog_raw)
+         - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM catalog_raw)) AS repeated_rows,
+       (SELECT count(*) FROM catalog_raw)
+         - (SELECT count(*) FROM (SELECT DISTINCT title FROM catalog_raw)) AS repeated_titles
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+long AS (UNPIVOT (SELECT release_year::DOUBLE AS release_year, year_added::DOUBLE AS year_added,
+                         duration_value::DOUBLE AS duration_value FROM clean)
+         ON release_year, year_added, duration_value INTO NAME "column" VALUE x)
+SELECT "column", count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       max(x) AS max
+FROM long GROUP BY "column"
+"""
+
+MISSING_RATES_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT 'director' AS "column", 100.0 * count(*) FILTER (WHERE director = 'Unknown') / count(*) AS pct
+FROM clean
+UNION ALL
+SELECT 'country', 100.0 * count(*) FILTER (WHERE country = 'Unknown') / count(*) FROM clean
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT (SELECT count(*) FROM catalog_raw) AS raw_rows, 13 AS raw_columns,
+       (SELECT count(*) FROM clean) AS clean_rows, 18 AS clean_columns,
+       (SELECT count(*) FROM catalog_raw) - (SELECT count(*) FROM clean) AS rows_removed,
+       (SELECT count(*) FROM catalog_raw WHERE country = 'Not Given') AS countries_replaced,
+       (SELECT count(*) FROM catalog_raw)
+         - (SELECT count(*) FROM (SELECT DISTINCT title FROM catalog_raw)) AS repeated_titles
+"""
