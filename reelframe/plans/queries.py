@@ -17,9 +17,11 @@ from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
 from reelframe.operators import explore as E
 from reelframe.operators import profile as P
+from reelframe.operators import similarity as R
 from reelframe.operators import trend as T
 from reelframe.plans.catalog import CLEAN_LAYOUT, load_or_clean
 from reelframe.session import workspace
+from reelframe.sources import store
 from reelframe.sources.tables import read_raw_catalog, read_table
 
 
@@ -281,3 +283,123 @@ def trend_forecast_by_type(spark, tables_dir):
                                                                "release_year"))
     s = T.yearly_series(segments, 2000, None, keys=["segment"])
     return T.forecast_past_last(s, ["segment"])
+
+
+# --- recommendation -------------------------------------------------------
+
+
+# A stop list is a short word list; a longer table is refused rather than
+# shipped to every task.
+MAX_STOP_WORDS = 100_000
+
+
+def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
+    terms = read_table(spark, tables_dir, "stop_terms").filter(F.col("term").isNotNull())
+    rows = terms.select("term").limit(MAX_STOP_WORDS + 1).collect()
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError("stop list longer than %d words" % MAX_STOP_WORDS)
+    return [r[0] for r in rows]
+
+
+# Bump when tokenisation or weighting changes, so saved weights are rebuilt.
+WEIGHTS_LAYOUT = "weights-v1"
+
+
+def similarity_model(spark: SparkSession, tables_dir: str, base: DataFrame, base_name: str,
+                     max_terms: int = 5000):
+    """(vocabulary, weights) over a base table, built once and saved in the
+    folder's workspace; later reports read the saved postings."""
+    root = workspace(spark, tables_dir, WEIGHTS_LAYOUT, f"{base_name}-{max_terms}")
+    vocab = store.load(spark, f"{root}/vocabulary")
+    weights = store.load(spark, f"{root}/weights")
+    if vocab is None or weights is None:
+        counts = R.term_counts(base, stop_words(spark, tables_dir))
+        store.save(R.build_vocabulary(counts, max_terms), f"{root}/vocabulary")
+        vocab = store.load(spark, f"{root}/vocabulary")
+        store.save(R.tfidf_weights(base, counts, vocab), f"{root}/weights")
+        weights = store.load(spark, f"{root}/weights")
+    return vocab, weights
+
+
+def diverse_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean catalog with defaults filled: the base of the batch
+    recommendation report."""
+    return CL.fill_defaults(clean(spark, tables_dir))
+
+
+def seed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "seed_lists")
+
+
+def build_vocabulary(spark, tables_dir):
+    return similarity_model(spark, tables_dir, serving(spark, tables_dir), "serving")[0]
+
+
+def tfidf_weights(spark, tables_dir):
+    return similarity_model(spark, tables_dir, serving(spark, tables_dir), "serving")[1]
+
+
+def resolve_seeds(spark, tables_dir):
+    return R.resolve_seeds(seed_requests(spark, tables_dir), clean(spark, tables_dir)).select(
+        "seed_id", "list_id", "title", S.ID)
+
+
+def _served_seeds(spark, tables_dir):
+    base = serving(spark, tables_dir)
+    seeds = R.resolve_seeds(seed_requests(spark, tables_dir), base).select("seed_id", S.ID)
+    return base, seeds, similarity_model(spark, tables_dir, base, "serving")[1]
+
+
+def seed_cosine_scores(spark, tables_dir):
+    base, seeds, weights = _served_seeds(spark, tables_dir)
+    return R.seed_cosine_scores(weights, seeds)
+
+
+def genre_overlap(spark, tables_dir):
+    base, seeds, weights = _served_seeds(spark, tables_dir)
+    pairs = R.seed_cosine_scores(weights, seeds).join(
+        seeds.select("seed_id", F.col(S.ID).alias("seed_row")), "seed_id")
+    return R.genre_overlap(pairs.select("seed_id", "seed_row", S.ID), base).select(
+        "seed_id", S.ID, "overlap")
+
+
+def recommend_for_title(spark, tables_dir, n: int = 8):
+    base, seeds, weights = _served_seeds(spark, tables_dir)
+    recs = R.recommend_similar(weights, seeds, base, n)
+    details = base.select(S.ID, "title", "type", "listed_in", "release_year", "country", "director")
+    return recs.join(details, S.ID).select(
+        "seed_id", "rank", S.ID, "title", "type", "listed_in", "release_year", "country", "director",
+        R.round_half_even("score", 3).alias("similarity"))
+
+
+def enrich_recommendations(spark, tables_dir):
+    recs = recommend_for_title(spark, tables_dir).select("seed_id", "rank", S.ID, "similarity")
+    return R.enrich_recommendations(recs, serving(spark, tables_dir))
+
+
+def _diverse(spark, tables_dir, n: int = 5, penalty: float = 0.02):
+    base = diverse_base(spark, tables_dir)
+    seeds = R.resolve_seeds(seed_requests(spark, tables_dir), base).select("seed_id", S.ID)
+    weights = similarity_model(spark, tables_dir, base, "diverse")[1]
+    return base, seeds, R.recommend_diverse(weights, seeds, base, n, penalty)
+
+
+def recommend_diverse(spark, tables_dir):
+    return _diverse(spark, tables_dir)[2]
+
+
+def evaluate_recommendations(spark, tables_dir):
+    base, seeds, recs = _diverse(spark, tables_dir)
+    return R.evaluate_recommendations(recs, seeds, base)
+
+
+def recommendation_quality(spark, tables_dir):
+    return R.recommendation_quality(evaluate_recommendations(spark, tables_dir))
+
+
+def select_seeds(spark, tables_dir):
+    return R.select_seeds(seed_requests(spark, tables_dir), clean(spark, tables_dir))
+
+
+def sample_titles(spark, tables_dir, n: int = 25, seed: int = 42):
+    return R.sample_rows(clean(spark, tables_dir), n, seed)
