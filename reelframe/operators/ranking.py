@@ -23,7 +23,7 @@ def top_k(counts: DataFrame, key: str, k: int, n: str = "n", rank: str = "rank",
 
 
 def dense_positions(df: DataFrame, group: str, value: str, name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, small: int = 1_000_000) -> DataFrame:
     """Number the distinct (group, value) rows 1, 2, ... per group in
     ascending value order.
 
@@ -32,8 +32,14 @@ def dense_positions(df: DataFrame, group: str, value: str, name: str = "position
     counted, running offsets are taken over that small table of counts, and
     every row gets offset plus its place inside its task.  The partitioned
     table is checkpointed first so both passes see the same partitions.
+
+    When a count shows at most `small` rows in all, a plain window per group
+    is used instead: no group can then be larger than that bound.
     """
     spark = df.sparkSession
+    if df.limit(small + 1).count() <= small:
+        w = Window.partitionBy(group).orderBy(value)
+        return df.select(group, value, F.row_number().over(w).cast("int").alias(name))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.select(group, value).repartitionByRange(parts, group, value)
               .sortWithinPartitions(group, value)

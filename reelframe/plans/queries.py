@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe import schema as S
+from reelframe.operators import classify as M
 from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
 from reelframe.operators import explore as E
+from reelframe.operators import features as FE
+from reelframe.operators import metrics as MT
 from reelframe.operators import profile as P
 from reelframe.operators import similarity as R
 from reelframe.operators import trend as T
+from reelframe.plans import classifier as CF
 from reelframe.plans.catalog import CLEAN_LAYOUT, load_or_clean
 from reelframe.session import workspace
 from reelframe.sources import store
@@ -403,3 +407,186 @@ def select_seeds(spark, tables_dir):
 
 def sample_titles(spark, tables_dir, n: int = 25, seed: int = 42):
     return R.sample_rows(clean(spark, tables_dir), n, seed)
+
+
+# --- features, metrics and models -----------------------------------------
+
+
+
+def _serving_coded(spark, tables_dir):
+    return FE.encode_features(FE.serving_features(serving(spark, tables_dir)), CF.SERVING_CATEGORICAL)
+
+
+def label_encode(spark, tables_dir):
+    return _serving_coded(spark, tables_dir)[1]
+
+
+def apply_encoding(spark, tables_dir):
+    dictionary = label_encode(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "scoring_requests")
+    return FE.apply_encoding(requests, dictionary, CF.SERVING_CATEGORICAL).select(
+        "request_id", *[f + "_enc" for f in CF.SERVING_CATEGORICAL])
+
+
+def prepare_features(spark, tables_dir):
+    return FE.prepare_features(clean(spark, tables_dir), "full")
+
+
+def train_test_split(spark, tables_dir):
+    return FE.train_test_split(prepare_features(spark, tables_dir))
+
+
+def standard_scale(spark, tables_dir):
+    data = CF.batch_split(clean(spark, tables_dir))
+    params = FE.fit_standard_scale(data.train, FE.FULL)
+    return FE.apply_standard_scale(data.coded.select(S.ID, *FE.FULL), params)
+
+
+def _batch_train_labels(spark, tables_dir):
+    return CF.batch_split(clean(spark, tables_dir)).train.select(S.ID, "label")
+
+
+def oversample_minority(spark, tables_dir):
+    return FE.oversample_minority(_batch_train_labels(spark, tables_dir))
+
+
+def balanced_class_weights(spark, tables_dir):
+    return FE.balanced_class_weights(_batch_train_labels(spark, tables_dir))
+
+
+def class_balance_report(spark, tables_dir):
+    data = CF.make_split(FE.serving_features(serving(spark, tables_dir)), CF.SERVING_CATEGORICAL)
+    draws = FE.oversample_minority(data.train.select(S.ID, "label"))
+    return FE.class_balance_report(data.split, draws)
+
+
+def flag_ambiguous(spark, tables_dir):
+    return FE.flag_ambiguous(read_table(spark, tables_dir, "scoring_requests"))
+
+
+def _stored_predictions(spark, tables_dir):
+    return read_table(spark, tables_dir, "type_predictions")
+
+
+def classification_metrics(spark, tables_dir):
+    return MT.classification_metrics(_stored_predictions(spark, tables_dir))
+
+
+def confusion_matrix(spark, tables_dir):
+    return MT.confusion_matrix(_stored_predictions(spark, tables_dir))
+
+
+def classification_report(spark, tables_dir):
+    return MT.classification_report(_stored_predictions(spark, tables_dir))
+
+
+def train_logistic(spark, tables_dir):
+    data = CF.batch_split(clean(spark, tables_dir))
+    params = FE.fit_standard_scale(data.train, FE.FULL)
+    model = M.train_logistic(FE.apply_standard_scale(data.train, params), FE.FULL)
+    return M.logistic_coefficients(model, FE.FULL)
+
+
+def train_tree(spark, tables_dir):
+    data = CF.batch_split(clean(spark, tables_dir))
+    model = M.train_tree(data.train, FE.FULL, 8, 42, M.max_bins_for(data.dictionary))
+    return M.predict(model, data.test).select(S.ID, "prediction", "p_movie")
+
+
+def train_forest(spark, tables_dir, trees: int = 200, depth: int = 10):
+    data = CF.batch_split(clean(spark, tables_dir))
+    model = M.train_forest(data.train, FE.FULL, trees, depth, 42, M.max_bins_for(data.dictionary))
+    return M.predict(model, data.test).select(S.ID, "prediction", "p_movie")
+
+
+def compare_models(spark, tables_dir, preset: str = "fair"):
+    data = CF.batch_split(clean(spark, tables_dir))
+    return M.compare_models(data.train, data.test, FE.PRESETS[preset], M.max_bins_for(data.dictionary))[0]
+
+
+def feature_importance(spark, tables_dir):
+    data = CF.batch_split(clean(spark, tables_dir))
+    model = M.train_forest(data.train, FE.FULL, 200, 10, 42, M.max_bins_for(data.dictionary))
+    return M.feature_importance(model, FE.FULL)
+
+
+def leakage_analysis(spark, tables_dir):
+    cmp = CF.compare_presets(clean(spark, tables_dir))
+    return M.leakage_analysis(cmp.rankings["full"], cmp.rankings["fair"])
+
+
+def feature_ablation(spark, tables_dir):
+    data = CF.make_split(FE.serving_features(serving(spark, tables_dir)), CF.SERVING_CATEGORICAL)
+    bins = M.max_bins_for(data.dictionary)
+    rows = CF.balanced_training_rows(data)
+    dropped = [c for c in FE.BALANCED if c not in FE.GENRE_BLIND]
+    with_all = M.train_forest(rows, FE.BALANCED, 300, 12, 42, bins, "weight")
+    without = M.train_forest(rows, FE.GENRE_BLIND, 200, 10, 42, bins, "weight")
+    acc_with = MT.classification_metrics(M.predict(with_all, data.test, "with")).select("accuracy").scalar()
+    acc_without = MT.classification_metrics(M.predict(without, data.test, "without")).select("accuracy").scalar()
+    n_test = data.test.select(F.count(F.lit(1))).scalar()
+    names = ", ".join(c.removesuffix("_enc") for c in dropped)
+    return spark.range(1).select(F.lit(names).alias("dropped"), acc_with.alias("accuracy_with"),
+                                 acc_without.alias("accuracy_without"), n_test.alias("n_test"))
+
+
+def _balanced_base(spark, tables_dir):
+    return workspace(spark, tables_dir, "balanced_classifier")
+
+
+def balanced_classifier_job(spark, tables_dir):
+    """Fit the class-balanced forest, save it with its dictionary, and save
+    the class counts, confusion matrix, report, importances and pick lists
+    beside it."""
+    run = CF.balanced_classifier(serving(spark, tables_dir))
+    base = _balanced_base(spark, tables_dir)
+    CF.save_balanced(run, base)
+    srv = serving(spark, tables_dir)
+    srv = srv.select("*", *[v.alias(k) for k, v in C.tag_feature_columns().items()])
+    draws = run.balanced.select(S.ID, "label")
+    store.save_tables({
+        "summary": run.summary,
+        "class_balance": FE.class_balance_report(run.split.split, draws),
+        "confusion_matrix": MT.confusion_matrix(run.predictions),
+        "classification_report": MT.classification_report(run.predictions),
+        "feature_importance": M.feature_importance(run.model, FE.BALANCED, leaky=()),
+        "pick_lists": E.distinct_values(srv),
+    }, f"{base}/reports")
+    return store.load(spark, f"{base}/reports/summary")
+
+
+def _saved_classifier(spark, tables_dir):
+    base = _balanced_base(spark, tables_dir)
+    model = CF.load_model(spark, f"{base}/model")
+    dictionary = store.load(spark, f"{base}/dictionary")
+    if model is None or dictionary is None:
+        balanced_classifier_job(spark, tables_dir)
+        model = CF.load_model(spark, f"{base}/model")
+        dictionary = store.load(spark, f"{base}/dictionary")
+    return model, dictionary
+
+
+def score_title_requests(spark, tables_dir):
+    """Score requests with the saved balanced classifier (fitted and saved
+    first if this folder has none yet)."""
+    model, dictionary = _saved_classifier(spark, tables_dir)
+    return CF.score_requests(model, dictionary, read_table(spark, tables_dir, "scoring_requests"))
+
+
+def persist_model(spark, tables_dir):
+    """Save the classifier, its dictionary and the term weights as one new
+    version, reload them in a fresh session, and score with the reloaded
+    model."""
+    model, dictionary = _saved_classifier(spark, tables_dir)
+    weights = similarity_model(spark, tables_dir, serving(spark, tables_dir), "serving")[1]
+    base = workspace(spark, tables_dir, "persisted")
+    version, path = store.new_version(base)
+    model.write().save(f"{path}/model")
+    dictionary.write.parquet(f"{path}/dictionary")
+    weights.write.parquet(f"{path}/weights")
+    store.commit(spark, base, version)
+    fresh = spark.newSession()
+    loaded = store.latest(fresh, base)
+    return CF.score_requests(CF.PipelineModel.load(f"{loaded}/model"),
+                             fresh.read.parquet(f"{loaded}/dictionary"),
+                             read_table(fresh, tables_dir, "scoring_requests"))
