@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelframe import schema as S
+from reelframe.functions import list_literal
 
 # Whole-field texts that stand for a missing value in a delivered CSV.
 NA_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL",
@@ -42,11 +43,13 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = S.RA
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("enforceSchema", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    # Spark refuses queries that reference only the corrupt-record column of
-    # a raw scan; caching-free workaround: keep it beside a real column.
-    rejected = parsed.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    # A raw scan cannot be queried for the corrupt-record column alone, so
+    # the first declared column is kept beside it.
+    rejected = parsed.filter(F.col(CORRUPT).isNotNull()).select(schema.fields[0].name, CORRUPT)
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
@@ -58,7 +61,17 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = S.RA
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
-    """Write a catalog as a headed CSV delivery: every non-null text field
-    quoted, inner quotes doubled, a null as an empty unquoted field."""
-    (df.write.option("header", True).option("quoteAll", True).option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""').csv(path))
+    """Write a catalog as a headed CSV delivery: every field quoted, inner
+    quotes doubled, surrounding whitespace kept.  Arrays are written as
+    bracketed list literals and dates as ISO text, so text readers can
+    restore them (see operators.columns.parse_tag_list)."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.ArrayType):
+            c = list_literal(c)
+        elif not isinstance(field.dataType, T.StringType):
+            c = c.cast("string")
+        cols.append(c.alias(field.name))
+    (df.select(*cols).write.option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
