@@ -590,3 +590,8 @@ def persist_model(spark, tables_dir):
     return CF.score_requests(CF.PipelineModel.load(f"{loaded}/model"),
                              fresh.read.parquet(f"{loaded}/dictionary"),
                              read_table(fresh, tables_dir, "scoring_requests"))
+
+
+def similar_title_pairs(spark, tables_dir, min_score: float = 0.8):
+    weights = similarity_model(spark, tables_dir, serving(spark, tables_dir), "serving")[1]
+    return R.similar_pairs(weights, min_score)
