@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from reelframe import schema as S
 from reelframe.functions import split_tags as split_expr, strip_to_null
 from reelframe.operators import columns as C
+from reelframe.operators.catalog_sql import (
+    CLEAN_CATALOG_SQL, REPLACED_RAW_SQL, SERVING_TABLE_SQL, trim_null_sql,
+)
 
 # Exact spellings that mean "missing", per column; null always counts.
 PLACEHOLDERS = {
@@ -136,86 +139,7 @@ def serving_table(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Independent statements of the same results in DuckDB SQL, over views named
-# like the tables.  Tests compare the Spark operators with them.
-
-# Unicode White_Space for RE2 (DuckDB's regex engine).
-_WS = r"[\t-\r\x{85}\p{Z}]"
-
-
-def _strip_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
-def _trim_null_sql(c: str) -> str:
-    return f"nullif({_strip_sql(c)}, '')"
-
-
-REPLACED_RAW_SQL = """
-SELECT row_id, show_id, type, title,
-       CASE WHEN director IS NULL OR director IN ('', ' ', 'Not Given') THEN 'Unknown'
-            ELSE director END AS director,
-       "cast",
-       CASE WHEN country IS NULL OR country = 'Not Given' THEN 'Unknown' ELSE country END AS country,
-       date_added, release_year, rating, duration, listed_in, description
-FROM catalog_raw
-"""
-
-DEDUPLICATED_RAW_SQL = f"""
-SELECT min(row_id) AS row_id, show_id, type, title, director, "cast", country, date_added,
-       release_year, rating, duration, listed_in, description
-FROM ({REPLACED_RAW_SQL})
-GROUP BY show_id, type, title, director, "cast", country, date_added, release_year, rating,
-         duration, listed_in, description
-"""
-
-_DATE_SQL = ("coalesce(try_strptime(d, '%m/%d/%Y'), try_strptime(d, '%B %d, %Y'), "
-             "try_strptime(d, '%Y-%m-%d'))::DATE")
-
-CLEAN_CATALOG_SQL = f"""
-WITH trimmed AS (
-  SELECT row_id, {_trim_null_sql('show_id')} AS show_id, {_trim_null_sql('type')} AS type,
-         {_trim_null_sql('title')} AS title, {_trim_null_sql('director')} AS director,
-         {_trim_null_sql('"cast"')} AS "cast", {_trim_null_sql('country')} AS country,
-         {_trim_null_sql('date_added')} AS d, release_year, {_trim_null_sql('rating')} AS rating,
-         {_trim_null_sql('duration')} AS duration, {_trim_null_sql('listed_in')} AS listed_in,
-         {_trim_null_sql('description')} AS description
-  FROM ({DEDUPLICATED_RAW_SQL})
-), parsed AS (
-  SELECT *, {_DATE_SQL} AS date_added FROM trimmed
-)
-SELECT row_id, show_id, type, title, director, "cast", country, date_added, release_year, rating,
-       duration, listed_in, description,
-       CAST(year(date_added) AS INTEGER) AS year_added,
-       strftime(date_added, '%B') AS month_added,
-       TRY_CAST(nullif(regexp_extract(duration, '(\\d+)\\s*(\\w+)', 1), '') AS INTEGER) AS duration_value,
-       nullif(regexp_extract(duration, '(\\d+)\\s*(\\w+)', 2), '') AS duration_unit,
-       list_transform(string_split(listed_in, ','), lambda x: {_strip_sql('x')}) AS genres
-FROM parsed
-"""
-
-SERVING_TABLE_SQL = f"""
-WITH clean AS ({CLEAN_CATALOG_SQL}),
-kept AS (
-  SELECT row_id, show_id, type, title, coalesce(director, 'Unknown') AS director,
-         coalesce("cast", '') AS "cast", coalesce(country, 'Unknown') AS country, date_added,
-         release_year, coalesce(rating, 'Not Rated') AS rating, duration,
-         coalesce(listed_in, '') AS listed_in, coalesce(description, '') AS description,
-         year_added, month_added, duration_value, duration_unit, genres
-  FROM clean WHERE title IS NOT NULL
-)
-SELECT row_id, show_id, type, title, director, "cast", country, date_added, release_year, rating,
-       duration, listed_in, description,
-       coalesce(year_added::DOUBLE, (SELECT median(year_added::DOUBLE) FROM kept)) AS year_added,
-       month_added,
-       coalesce(duration_value::DOUBLE, (SELECT median(duration_value::DOUBLE) FROM kept)) AS duration_value,
-       duration_unit, genres,
-       CASE WHEN {_strip_sql('listed_in')} = '' THEN 'Unknown'
-            ELSE {_strip_sql("split_part(listed_in, ',', 1)")} END AS primary_genre,
-       {_strip_sql("split_part(country, ',', 1)")} AS primary_country,
-       CASE WHEN director = 'Unknown' THEN 0 ELSE 1 END AS director_known
-FROM kept
-"""
+# DuckDB statements of the same results, for tests.
 
 DROP_EXACT_DUPLICATES_SQL = """
 SELECT min(row_id) AS row_id, show_id, type, title, director, "cast", country, date_added,
@@ -226,9 +150,9 @@ GROUP BY show_id, type, title, director, "cast", country, date_added, release_ye
 """
 
 TRIM_STRINGS_SQL = f"""
-SELECT row_id, {', '.join(f'{_trim_null_sql(c)} AS {c}' for c in
+SELECT row_id, {', '.join(f'{trim_null_sql(c)} AS {c}' for c in
                           ['show_id', 'type', 'title', 'director', '"cast"', 'country', 'date_added'])},
-       release_year, {', '.join(f'{_trim_null_sql(c)} AS {c}' for c in
+       release_year, {', '.join(f'{trim_null_sql(c)} AS {c}' for c in
                                 ['rating', 'duration', 'listed_in', 'description'])}
 FROM catalog_raw
 """
@@ -240,3 +164,20 @@ SELECT row_id,
        coalesce(year_added::DOUBLE, (SELECT median(year_added::DOUBLE) FROM clean)) AS year_added
 FROM clean
 """
+
+REPLACE_PLACEHOLDERS_SQL = f"SELECT row_id, director, country FROM ({REPLACED_RAW_SQL})"
+
+FILL_DEFAULTS_SQL = """
+SELECT row_id, coalesce(director, 'Unknown') AS director, coalesce(country, 'Unknown') AS country,
+       coalesce(rating, 'Not Rated') AS rating, coalesce(listed_in, '') AS listed_in,
+       coalesce("cast", '') AS "cast", coalesce(description, '') AS description
+FROM catalog_raw
+"""
+
+DROP_MISSING_TITLES_SQL = "SELECT * FROM catalog_raw WHERE title IS NOT NULL"
+
+SLICE_CATALOG_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT row_id, title, country, release_year FROM clean
+WHERE release_year BETWEEN 2000 AND 2021 AND type = 'Movie' AND country IS DISTINCT FROM 'Unknown'
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe import schema as S
+from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, DATE_SQL, SERVING_TABLE_SQL, strip_sql
 from reelframe.functions import (
     first_part, normalize_text as normalize_expr, parse_date, split_tags as split_expr,
     strip_ws,
@@ -130,3 +131,75 @@ def content_text(df: DataFrame, description_chars: int = 200) -> DataFrame:
 def normalize_text(df: DataFrame, c: str = "content") -> DataFrame:
     """row_id and content_clean: lower-case a-z0-9 words split by single spaces."""
     return df.select(S.ID, normalize_expr(c).alias("content_clean"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, for tests.
+
+PARSE_DATES_SQL = f"""
+SELECT row_id, date_added, CAST(year(date_added) AS INTEGER) AS year_added,
+       strftime(date_added, '%B') AS month_added
+FROM (SELECT row_id, {DATE_SQL} AS date_added
+      FROM (SELECT row_id, {strip_sql('date_added')} AS d FROM catalog_raw))
+"""
+
+SPLIT_DURATION_SQL = r"""
+SELECT row_id,
+       TRY_CAST(nullif(regexp_extract(duration, '(\d+)\s*(\w+)', 1), '') AS INTEGER) AS duration_value,
+       nullif(regexp_extract(duration, '(\d+)\s*(\w+)', 2), '') AS duration_unit
+FROM catalog_raw
+"""
+
+EXTRACT_NUMBER_SQL = """
+SELECT row_id, TRY_CAST(nullif(regexp_extract(duration, '([0-9]+)', 1), '') AS INTEGER) AS duration_value
+FROM catalog_raw
+"""
+
+SPLIT_TAGS_SQL = f"""
+SELECT row_id, list_transform(string_split(listed_in, ','), lambda x: {strip_sql('x')}) AS genres
+FROM catalog_raw
+"""
+
+EXPLODE_TAGS_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT row_id, CAST(unnest(generate_series(1, len(genres))) AS INTEGER) AS position,
+       unnest(genres) AS genre
+FROM clean WHERE genres IS NOT NULL AND len(genres) > 0
+"""
+
+PRIMARY_VALUES_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT row_id,
+       CASE WHEN listed_in IS NULL OR {strip_sql('listed_in')} = '' THEN 'Unknown'
+            ELSE {strip_sql("split_part(listed_in, ',', 1)")} END AS primary_genre,
+       {strip_sql("split_part(country, ',', 1)")} AS primary_country
+FROM clean
+"""
+
+TAG_FEATURES_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL}),
+l AS (SELECT row_id, country,
+             list_filter(list_transform(string_split(listed_in, ','), lambda x: {strip_sql('x')}),
+                         lambda x: x <> '') AS g
+      FROM srv)
+SELECT row_id, coalesce(g[2], 'None') AS secondary_genre,
+       CAST(greatest(len(g), 1) AS INTEGER) AS num_genres,
+       CAST(len(string_split(country, ',')) AS INTEGER) AS num_countries
+FROM l
+"""
+
+KNOWN_FLAG_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL})
+SELECT row_id, CASE WHEN director = 'Unknown' THEN 0 ELSE 1 END AS director_known FROM clean
+"""
+
+CONTENT_TEXT_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL})
+SELECT row_id, concat_ws(' ', listed_in, director, "cast", country, substring(description, 1, 200)) AS content
+FROM srv
+"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT row_id, trim(regexp_replace(lower(content), '[^a-z0-9]+', ' ', 'g')) AS content_clean
+FROM ({CONTENT_TEXT_SQL})
+"""

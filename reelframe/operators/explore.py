@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelframe import schema as S
 from reelframe.functions import round_half_even
-from reelframe.operators.clean import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
+from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.ranking import dense_positions, top_k
 
 
@@ -327,3 +327,35 @@ SELECT count(*) AS total,
        100.0 * count(*) FILTER (WHERE director = 'Unknown') / count(*) AS missing_director_pct
 FROM srv
 """
+
+DURATION_HISTOGRAM_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL}),
+v AS (SELECT type, duration_value AS v FROM srv
+      WHERE duration_value IS NOT NULL AND type IN ('Movie', 'TV Show')),
+k AS (SELECT * FROM (VALUES ('Movie', 40), ('TV Show', 15)) AS t(type, k)),
+r AS (SELECT type, min(v) AS m, max(v) AS top FROM v GROUP BY type),
+rk AS (SELECT r.type, m, top, CASE WHEN m = top THEN 1 ELSE k.k END AS k FROM r JOIN k USING (type)),
+rw AS (SELECT *, (top - m) / k AS w FROM rk),
+b AS (SELECT v.type, CASE WHEN w = 0 THEN 1
+                          ELSE least(CAST(floor((v - m) / w) AS INTEGER) + 1, k) END AS bin
+      FROM v JOIN rw USING (type)),
+c AS (SELECT type, bin, count(*) AS n FROM b GROUP BY type, bin),
+g AS (SELECT type, m, w, unnest(range(1, k + 1)) AS bin FROM rw)
+SELECT g.type, CAST(g.bin AS INTEGER) AS bin, m + (g.bin - 1) * w AS lo, m + g.bin * w AS hi,
+       coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.type = g.type AND c.bin = g.bin
+"""
+
+DISTINCT_VALUES_SQL = f"""
+WITH srv AS ({SERVING_TABLE_SQL}),
+f AS (SELECT primary_genre,
+             coalesce(list_filter(list_transform(string_split(listed_in, ','),
+                                                 lambda x: regexp_replace(x, '^[\\t-\\r\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')),
+                                  lambda x: x <> '')[2], 'None') AS secondary_genre,
+             primary_country, rating, title FROM srv),
+long AS (UNPIVOT f ON primary_genre, secondary_genre, primary_country, rating, title
+         INTO NAME feature VALUE value),
+d AS (SELECT DISTINCT feature, value FROM long WHERE value IS NOT NULL)
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) AS INTEGER) AS position, value
+FROM d
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelframe import schema as S
 from reelframe.operators import clean as CL
+from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators import columns as C
 from reelframe.operators.ranking import dense_positions
 
@@ -267,3 +268,71 @@ def flag_ambiguous_expr(rating: str = "rating", genre: str = "secondary_genre")
 def flag_ambiguous(requests: DataFrame) -> DataFrame:
     """(request_id, ambiguous): a film rating paired with a TV second genre."""
     return requests.select("request_id", flag_ambiguous_expr().alias("ambiguous"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, for tests.
+
+_STRIP = "regexp_replace({0}, '^[\\t-\\r\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+
+SERVING_FEATURES_SQL = f"""
+SELECT row_id, type AS label, primary_genre,
+       coalesce(list_filter(list_transform(string_split(listed_in, ','), lambda x: {_STRIP.format('x')}),
+                            lambda x: x <> '')[2], 'None') AS secondary_genre,
+       primary_country, rating
+FROM ({SERVING_TABLE_SQL}) WHERE release_year IS NOT NULL
+"""
+
+LABEL_ENCODE_SQL = f"""
+WITH f AS ({SERVING_FEATURES_SQL}),
+long AS (SELECT 'primary_genre' AS feature, coalesce(primary_genre, 'nan') AS value FROM f
+         UNION SELECT 'secondary_genre', coalesce(secondary_genre, 'nan') FROM f
+         UNION SELECT 'primary_country', coalesce(primary_country, 'nan') FROM f
+         UNION SELECT 'rating', coalesce(rating, 'nan') FROM f
+         UNION SELECT 'type', coalesce(label, 'nan') FROM f)
+SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS code
+FROM long
+"""
+
+APPLY_ENCODING_SQL = f"""
+WITH d AS ({LABEL_ENCODE_SQL})
+SELECT r.request_id,
+       coalesce((SELECT code FROM d WHERE feature = 'primary_genre' AND value = r.primary_genre), 0) AS primary_genre_enc,
+       coalesce((SELECT code FROM d WHERE feature = 'secondary_genre' AND value = r.secondary_genre), 0) AS secondary_genre_enc,
+       coalesce((SELECT code FROM d WHERE feature = 'primary_country' AND value = r.primary_country), 0) AS primary_country_enc,
+       coalesce((SELECT code FROM d WHERE feature = 'rating' AND value = r.rating), 0) AS rating_enc
+FROM scoring_requests r
+"""
+
+FLAG_AMBIGUOUS_SQL = """
+SELECT request_id,
+       coalesce(rating IN ('G', 'PG', 'PG-13', 'R', 'NC-17', 'UR') AND contains(secondary_genre, 'TV'), false)
+         AS ambiguous
+FROM scoring_requests
+"""
+
+
+def _quota_sql(labels_sql: str) -> str:
+    """Per-class test quotas of an exact stratified 20% split."""
+    return f"""
+    c AS (SELECT label, count(*) AS n FROM ({labels_sql}) GROUP BY label),
+    t AS (SELECT CAST(ceil(0.2 * sum(n)) AS BIGINT) AS tt, sum(n) AS nn FROM c),
+    q AS (SELECT label, n, CAST(floor(tt * n / nn) AS BIGINT) AS q0,
+                 tt * n - CAST(floor(tt * n / nn) AS BIGINT) * nn AS rem, tt FROM c, t),
+    r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk,
+                 tt - sum(q0) OVER () AS extra FROM q),
+    quota AS (SELECT label, n, q0 + CASE WHEN rk <= extra THEN 1 ELSE 0 END AS quota FROM r)"""
+
+
+CLASS_BALANCE_REPORT_SQL = f"""
+WITH {_quota_sql(f"SELECT label FROM ({SERVING_FEATURES_SQL})")}
+SELECT 'test' AS stage, label, quota AS n FROM quota
+UNION ALL SELECT 'train', label, n - quota FROM quota
+UNION ALL SELECT 'balanced', label, (SELECT max(n - quota) FROM quota) FROM quota
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH {_quota_sql(f"SELECT type AS label FROM ({CLEAN_CATALOG_SQL}) WHERE release_year IS NOT NULL")},
+tr AS (SELECT label, n - quota AS n FROM quota)
+SELECT label, n, (SELECT sum(n) FROM tr) / ((SELECT count(*) FROM tr) * n) AS weight FROM tr
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelframe import schema as S
 from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
-from reelframe.operators.clean import CLEAN_CATALOG_SQL
+from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, DATE_SQL, strip_sql
 
 
 def _unpivot_one_row(row: DataFrame, cols: list[str], name: str = "column",
@@ -208,3 +208,30 @@ SELECT (SELECT count(*) FROM catalog_raw) AS raw_rows, 13 AS raw_columns,
        (SELECT count(*) FROM catalog_raw)
          - (SELECT count(*) FROM (SELECT DISTINCT title FROM catalog_raw)) AS repeated_titles
 """
+
+TABLE_PROFILE_SQL = """
+SELECT position, "column", data_type, (SELECT count(*) FROM catalog_raw) AS n_rows, 13 AS n_columns
+FROM (VALUES """ + ", ".join(
+    f"({i + 1}, '{f.name}', '{f.dataType.simpleString()}')" for i, f in enumerate(S.RAW_SCHEMA.fields)
+) + """) AS t(position, "column", data_type)
+"""
+
+CATALOG_VALIDATION_REPORT_SQL = f"""
+WITH kept AS (
+  SELECT min(row_id) AS row_id FROM (
+    SELECT row_id, show_id, type, title,
+           CASE WHEN director IS NULL OR director IN ('', ' ', 'Not Given') THEN 'Unknown' ELSE director END AS director,
+           "cast", CASE WHEN country IS NULL OR country = 'Not Given' THEN 'Unknown' ELSE country END AS country,
+           date_added, release_year, rating, duration, listed_in, description FROM catalog_raw)
+  GROUP BY show_id, type, title, director, "cast", country, date_added, release_year, rating, duration,
+           listed_in, description),
+dates AS (SELECT row_id, date_added, {DATE_SQL} AS parsed
+          FROM (SELECT row_id, date_added, {strip_sql('date_added')} AS d FROM catalog_raw))
+SELECT row_id, 'title_missing' AS issue FROM catalog_raw WHERE title IS NULL
+UNION ALL SELECT row_id, 'date_unparsed' FROM dates WHERE date_added IS NOT NULL AND parsed IS NULL
+UNION ALL SELECT row_id, 'duration_unparsed' FROM catalog_raw
+  WHERE duration IS NOT NULL AND TRY_CAST(nullif(regexp_extract(duration, '(\\d+)\\s*(\\w+)', 1), '') AS INTEGER) IS NULL
+UNION ALL SELECT row_id, 'rating_missing' FROM catalog_raw WHERE rating IS NULL
+UNION ALL SELECT row_id, 'unexpected_type' FROM catalog_raw WHERE type IS NULL OR type NOT IN ('Movie', 'TV Show')
+UNION ALL SELECT row_id, 'repeat' FROM catalog_raw WHERE row_id NOT IN (SELECT row_id FROM kept)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelframe import schema as S
 from reelframe.functions import genre_set, normalize_text, round_half_even
+from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.columns import content_expr
 
 
@@ -300,3 +301,83 @@ def similar_pairs(weights: DataFrame, min_score: float = 0.8, eps: float = 1e-9)
               .join(reps.select("fp", F.col("self").alias("score")), "fp")
               .filter(F.col("score") >= F.lit(min_score - eps)).select("row_a", "row_b", "score"))
     return across.unionByName(within)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results over the serving table, for tests.
+
+_STRIP = "regexp_replace({0}, '^[\\t-\\r\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+
+_POSTINGS_SQL = f"""
+srv AS ({SERVING_TABLE_SQL}),
+doc AS (SELECT row_id, trim(regexp_replace(lower(concat_ws(' ', listed_in, director, "cast", country,
+                                                            substring(description, 1, 200))),
+                                             '[^a-z0-9]+', ' ', 'g')) AS t FROM srv),
+tok AS (SELECT row_id, unnest(string_split(t, ' ')) AS term FROM doc),
+tf AS (SELECT row_id, term, count(*) AS tf FROM tok
+       WHERE length(term) >= 2 AND term NOT IN (SELECT term FROM stop_terms WHERE term IS NOT NULL)
+       GROUP BY row_id, term),
+vocab AS (SELECT term, sum(tf) AS total, count(*) AS df FROM tf GROUP BY term
+          ORDER BY total DESC, term LIMIT 5000),
+raw AS (SELECT row_id, term, tf * (ln((1 + (SELECT count(*) FROM srv)) / (1 + df)) + 1) AS raw
+        FROM tf JOIN vocab USING (term)),
+w AS MATERIALIZED (SELECT row_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_id)) AS weight
+                  FROM raw)
+"""
+
+BUILD_VOCABULARY_SQL = f"""
+WITH {_POSTINGS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS rank, term, total, df FROM vocab
+"""
+
+TFIDF_WEIGHTS_SQL = f"WITH {_POSTINGS_SQL} SELECT row_id, term, weight FROM w WHERE weight > 0"
+
+RESOLVE_SEEDS_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+first AS (SELECT title, min(row_id) AS row_id FROM clean WHERE title IS NOT NULL GROUP BY title)
+SELECT s.seed_id, s.list_id, s.title, first.row_id FROM seed_lists s JOIN first ON s.title = first.title
+"""
+
+_SEEDS_SQL = """
+first AS (SELECT title, min(row_id) AS row_id FROM srv WHERE title IS NOT NULL GROUP BY title),
+seeds AS MATERIALIZED (SELECT s.seed_id, first.row_id AS seed_row
+                       FROM seed_lists s JOIN first ON s.title = first.title),
+sv AS MATERIALIZED (SELECT seeds.seed_id, seeds.seed_row, w.term, w.weight
+                    FROM seeds JOIN w ON w.row_id = seeds.seed_row),
+scores AS (SELECT sv.seed_id, c.row_id, sum(sv.weight * c.weight) AS score
+           FROM sv JOIN w c ON c.term = sv.term
+           WHERE c.row_id <> sv.seed_row GROUP BY sv.seed_id, c.row_id)
+"""
+
+SEED_COSINE_SCORES_SQL = f"WITH {_POSTINGS_SQL}, {_SEEDS_SQL} SELECT seed_id, row_id, score FROM scores"
+
+RECOMMEND_FOR_TITLE_SQL = f"""
+WITH {_POSTINGS_SQL}, {_SEEDS_SQL},
+everyone AS (SELECT seeds.seed_id, srv.row_id, coalesce(scores.score, 0) AS score
+             FROM seeds JOIN srv ON srv.row_id <> seeds.seed_row
+             LEFT JOIN scores ON scores.seed_id = seeds.seed_id AND scores.row_id = srv.row_id),
+ranked AS (SELECT seed_id, row_id, score,
+                  row_number() OVER (PARTITION BY seed_id ORDER BY round_even(score, 9) DESC, row_id) AS rank
+           FROM everyone)
+SELECT ranked.seed_id, CAST(ranked.rank AS INTEGER) AS rank, ranked.row_id, srv.title, srv.type, srv.listed_in,
+       srv.release_year, srv.country, srv.director, round_even(ranked.score, 3) AS similarity
+FROM ranked JOIN srv USING (row_id) WHERE ranked.rank <= 8
+"""
+
+GENRE_OVERLAP_SQL = f"""
+WITH {_POSTINGS_SQL}, {_SEEDS_SQL},
+g AS (SELECT row_id, list_distinct(list_transform(string_split(listed_in, ','), lambda x: {_STRIP.format('x')})) AS g
+      FROM srv)
+SELECT scores.seed_id, scores.row_id,
+       len(list_intersect(gs.g, gc.g)) / greatest(len(gs.g), 1) AS overlap
+FROM scores JOIN seeds USING (seed_id) JOIN g gs ON gs.row_id = seeds.seed_row JOIN g gc ON gc.row_id = scores.row_id
+"""
+
+ENRICH_RECOMMENDATIONS_SQL = f"""
+WITH recs AS ({RECOMMEND_FOR_TITLE_SQL}), srv AS ({SERVING_TABLE_SQL})
+SELECT recs.seed_id, recs.rank, recs.row_id, srv.title, srv.type, srv.release_year, srv.director, srv.country,
+       CAST(round_even(100 * recs.similarity, 0) AS INTEGER) AS match_pct,
+       array_to_string(list_slice(list_transform(string_split(srv.listed_in, ','), lambda x: {_STRIP.format('x')}), 1, 2), ', ')
+         AS genre_line
+FROM recs JOIN srv USING (row_id)
+"""

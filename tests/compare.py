@@ -13,6 +13,9 @@ TABLES = ("catalog_raw", "seed_lists", "scoring_requests", "type_predictions", "
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    # The Spark JVM shares the machine; keep DuckDB well inside the rest.
+    con.execute("SET memory_limit = '4GB'")
+    con.execute("SET threads = 4")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
@@ -63,7 +66,10 @@ def duck_rows(con, sql, cols, digits):
 def assert_same(df, con, sql, digits: int = 6):
     cols = df.columns
     got = spark_rows(df, cols, digits)
-    want = duck_rows(con, sql, cols, digits)
+    try:
+        want = duck_rows(con, sql, cols, digits)
+    finally:
+        con.close()
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
