@@ -27,7 +27,9 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = S.RA
     Returns (rows, rejected): rows holds the parsed records with missing-value
     tokens turned into null; rejected holds the raw text of records that did
     not fit the schema, so they can be counted or quarantined instead of
-    silently dropped.  multiline=True is needed when fields hold newlines; it
+    silently dropped; write or collect them (a bare count() would prune
+    every column but the corrupt-record one, which Spark refuses on a raw
+    scan).  multiline=True is needed when fields hold newlines; it
     makes each file one split, so large deliveries should arrive as many
     files.
     """
