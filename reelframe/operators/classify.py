@@ -22,6 +22,10 @@ from reelframe.operators.metrics import classification_metrics
 
 LABELS = (S.MOVIE, S.SHOW)  # label_code 0 and 1
 MAX_BINS_CAP = 4096
+# Execution settings for tree learners (no effect on the fitted trees):
+# more memory per pass lets MLlib grow more nodes per pass over the data,
+# and cached node ids spare deep trees a walk from the root on every level.
+TREE_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
 
 
 def max_bins_for(dictionary: DataFrame | None, floor: int = 32) -> int:
@@ -71,7 +75,7 @@ def train_tree(train: DataFrame, cols, depth: int = 8, seed: int = 42, max_bins:
     """Gini decision tree of at most `depth` levels."""
     dt = DecisionTreeClassifier(featuresCol="features", labelCol="label_code",
                                 predictionCol="prediction_code", maxDepth=depth, impurity="gini",
-                                seed=seed, maxBins=max_bins)
+                                seed=seed, maxBins=max_bins, **TREE_EXECUTION)
     return Pipeline(stages=[_assembler(cols), dt]).fit(train)
 
 
@@ -81,7 +85,7 @@ def train_forest(train: DataFrame, cols, trees: int = 200, depth: int = 10, seed
     per split, Gini impurity."""
     params = dict(featuresCol="features", labelCol="label_code", predictionCol="prediction_code",
                   numTrees=trees, maxDepth=depth, impurity="gini", seed=seed, maxBins=max_bins,
-                  featureSubsetStrategy="2", bootstrap=True, subsamplingRate=1.0)
+                  featureSubsetStrategy="2", bootstrap=True, subsamplingRate=1.0, **TREE_EXECUTION)
     if weight_col:
         params["weightCol"] = weight_col
     rf = RandomForestClassifier(**params)
