@@ -235,3 +235,30 @@ UNION ALL SELECT row_id, 'rating_missing' FROM catalog_raw WHERE rating IS NULL
 UNION ALL SELECT row_id, 'unexpected_type' FROM catalog_raw WHERE type IS NULL OR type NOT IN ('Movie', 'TV Show')
 UNION ALL SELECT row_id, 'repeat' FROM catalog_raw WHERE row_id NOT IN (SELECT row_id FROM kept)
 """
+
+
+def near_duplicate_groups(clean: DataFrame) -> DataFrame:
+    """(group_row_id, row_id, n): rows of the clean catalog that are equal in
+    every data column once cleaned (they differed only by surrounding
+    whitespace, so exact-repeat removal kept both) but remain separate rows.
+
+    Rows are grouped on a SHA-256 of their cleaned content; each row of a
+    group of n >= 2 is listed with the group's lowest row_id, so a large
+    group costs one row per member, never one per pair.
+    """
+    data = [c for c in clean.columns if c != S.ID]
+    keyed = clean.select(S.ID, F.sha2(F.to_json(F.struct(*data)), 256).alias("_k"))
+    groups = keyed.groupBy("_k").agg(F.min(S.ID).alias("group_row_id"), F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") > 1)
+    return keyed.join(groups, "_k").select("group_row_id", S.ID, "n")
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+g AS (SELECT row_id,
+             min(row_id) OVER (PARTITION BY show_id, type, title, director, "cast", country, date_added,
+                                            release_year, rating, duration, listed_in, description) AS group_row_id,
+             count(*) OVER (PARTITION BY show_id, type, title, director, "cast", country, date_added,
+                                         release_year, rating, duration, listed_in, description) AS n
+      FROM clean)
+SELECT group_row_id, row_id, n FROM g WHERE n > 1
+"""

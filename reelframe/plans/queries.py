@@ -595,3 +595,7 @@ def persist_model(spark, tables_dir):
 def similar_title_pairs(spark, tables_dir, min_score: float = 0.8):
     weights = similarity_model(spark, tables_dir, serving(spark, tables_dir), "serving")[1]
     return R.similar_pairs(weights, min_score)
+
+
+def near_duplicate_groups(spark, tables_dir):
+    return P.near_duplicate_groups(clean(spark, tables_dir))

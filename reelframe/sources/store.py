@@ -17,6 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Newest committed version seen by this application, per table base.  Saves
+# made here update it; versions committed elsewhere are picked up the first
+# time a base is read in this application.
+_LATEST: dict[tuple[str, str], str] = {}
+
+
+def _key(spark: SparkSession, base: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, base.rstrip("/")
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
@@ -29,6 +39,9 @@ def commit(spark: SparkSession, base: str, version: str) -> None:
     """Publish a fully written version."""
     (spark.createDataFrame([(version,)], "version string").coalesce(1)
      .write.json(f"{base.rstrip('/')}/commits/{version}"))
+    key = _key(spark, base)
+    if key not in _LATEST or _LATEST[key] < version:
+        _LATEST[key] = version
 
 
 def new_version(base: str) -> tuple[str, str]:
@@ -54,6 +67,9 @@ def save(df: DataFrame, base: str, fmt: str = "parquet",
 
 def latest(spark: SparkSession, base: str) -> str | None:
     """Folder of the newest committed version, or None."""
+    key = _key(spark, base)
+    if key in _LATEST:
+        return data_path(base, _LATEST[key])
     try:
         markers = (spark.read.schema("version string").option("recursiveFileLookup", True)
                    .json(f"{base.rstrip('/')}/commits"))
@@ -62,6 +78,7 @@ def latest(spark: SparkSession, base: str) -> str | None:
         return None
     if row is None or row["v"] is None:
         return None
+    _LATEST[key] = row["v"]
     return data_path(base, row["v"])
 
 

@@ -4,14 +4,11 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 """
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from reelframe.session import build_session  # noqa: E402
+from reelframe.session import build_session
 
 
 def data_dir(scale: str = "sf0.01") -> str:
