@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layouts a catalog date may take, tried in this order on every row:
-# 9/25/2021, September 25, 2021 and 2021-09-25.
-DATE_FORMATS = ("M/d/yyyy", "MMMM d, yyyy", "yyyy-MM-dd")
+# Layouts a catalog date may take: September 25, 2021, 9/25/2021 and
+# 2021-09-25.  No text fits two of them, so the order only matters for
+# speed: a failed attempt is costly, and the first layout is the common one.
+DATE_FORMATS = ("MMMM d, yyyy", "M/d/yyyy", "yyyy-MM-dd")
 
 
 def parse_date(c, formats=DATE_FORMATS) -> Column:

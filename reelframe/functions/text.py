@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode whitespace ((?U) makes \s cover the Unicode
-# White_Space class, not just ASCII); \A and \z anchor at the very ends.
-_EDGE_WS = r"(?U)\A\s+|\s+\z"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -13,8 +17,11 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode whitespace; null stays null.
+
+    btrim only inspects the ends of the string, unlike a regular
+    expression, which scans all of it."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def strip_to_null(c) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe import schema as S
-from reelframe.functions import genre_set, normalize_text, round_half_even
+from reelframe.functions import genre_set, normalize_text, round_half_even, strip_ws
 from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.columns import content_expr
 
@@ -190,7 +190,7 @@ def recommendation_quality(metrics: DataFrame) -> DataFrame:
 def enrich_recommendations(recs: DataFrame, base: DataFrame, keys=("seed_id",)) -> DataFrame:
     """Attach title facts, match percent and the first two genres."""
     keys = list(keys)
-    parts = F.transform(F.split("listed_in", ","), lambda x: F.regexp_replace(x, r"(?U)\A\s+|\s+\z", ""))
+    parts = F.transform(F.split("listed_in", ","), strip_ws)
     details = base.select(S.ID, "title", "type", "release_year", "director", "country",
                           F.array_join(F.slice(parts, 1, 2), ", ").alias("genre_line"))
     return recs.join(details, S.ID).select(

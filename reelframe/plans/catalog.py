@@ -8,7 +8,7 @@ from reelframe.operators.clean import clean_catalog
 from reelframe.sources import store
 
 # Bump when the cleaning rules change, so older saved tables are not reused.
-CLEAN_LAYOUT = "clean-v1"
+CLEAN_LAYOUT = "clean-v2"
 
 
 def load_or_clean(spark: SparkSession, raw: DataFrame, clean_base: str) -> DataFrame:

@@ -306,7 +306,7 @@ def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 # Bump when tokenisation or weighting changes, so saved weights are rebuilt.
-WEIGHTS_LAYOUT = "weights-v1"
+WEIGHTS_LAYOUT = "weights-v2"
 
 
 def similarity_model(spark: SparkSession, tables_dir: str, base: DataFrame, base_name: str,
