@@ -36,6 +36,26 @@ def max_bins_for(dictionary: DataFrame | None, floor: int = 32) -> int:
     return int(min(max(floor, largest + 1), MAX_BINS_CAP))
 
 
+# Training rows per partition, and the fewest partitions a fit runs on.
+ROWS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 8
+
+
+def training_layout(df: DataFrame) -> DataFrame:
+    """Lay training rows out by a hash of row_id into a partition count set
+    by the data size, sorted inside each partition.
+
+    MLlib draws bootstrap samples per partition, so a fixed layout makes a
+    seeded fit independent of how the input happened to be partitioned; the
+    count also keeps small inputs (which adaptive execution coalesces into
+    one or two partitions) spread over the cores.
+    """
+    n = df.count()
+    parts = max(MIN_PARTITIONS, -(-n // ROWS_PER_PARTITION))
+    order = [c for c in (S.ID, "copy") if c in df.columns]
+    return df.repartition(parts, S.ID).sortWithinPartitions(*order)
+
+
 def _assembler(cols) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="keep")
 
@@ -61,7 +81,7 @@ def train_logistic(train: DataFrame, cols, max_iter: int = 1000) -> PipelineMode
     lr = LogisticRegression(featuresCol="features", labelCol="label_code", predictionCol="prediction_code",
                             maxIter=max_iter, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, tol=1e-10, family="binomial")
-    return Pipeline(stages=[_assembler(cols), lr]).fit(train)
+    return Pipeline(stages=[_assembler(cols), lr]).fit(training_layout(train))
 
 
 def logistic_coefficients(model: PipelineModel, cols) -> DataFrame:
@@ -76,7 +96,7 @@ def train_tree(train: DataFrame, cols, depth: int = 8, seed: int = 42, max_bins:
     dt = DecisionTreeClassifier(featuresCol="features", labelCol="label_code",
                                 predictionCol="prediction_code", maxDepth=depth, impurity="gini",
                                 seed=seed, maxBins=max_bins, **TREE_EXECUTION)
-    return Pipeline(stages=[_assembler(cols), dt]).fit(train)
+    return Pipeline(stages=[_assembler(cols), dt]).fit(training_layout(train))
 
 
 def train_forest(train: DataFrame, cols, trees: int = 200, depth: int = 10, seed: int = 42,
@@ -89,7 +109,7 @@ def train_forest(train: DataFrame, cols, trees: int = 200, depth: int = 10, seed
     if weight_col:
         params["weightCol"] = weight_col
     rf = RandomForestClassifier(**params)
-    return Pipeline(stages=[_assembler(cols), rf]).fit(train)
+    return Pipeline(stages=[_assembler(cols), rf]).fit(training_layout(train))
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str | None = None) -> DataFrame:
