@@ -14,7 +14,7 @@ from reelframe import schema as S
 from reelframe.functions import split_tags as split_expr, strip_to_null
 from reelframe.operators import columns as C
 from reelframe.operators.catalog_sql import (
-    CLEAN_CATALOG_SQL, REPLACED_RAW_SQL, SERVING_TABLE_SQL, trim_null_sql,
+    CLEAN_CATALOG_SQL, REPLACED_RAW_SQL, trim_null_sql,
 )
 
 # Exact spellings that mean "missing", per column; null always counts.

@@ -11,7 +11,6 @@ quota is ranked row by row.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -237,8 +236,10 @@ def oversample_minority(train: DataFrame, label: str = "label", seed: int = 42)
     draws = draws.select(label, "_draw", F.pmod(F.xxhash64(F.lit(seed), F.col(label), F.col("_draw")),
                                                 F.col("_n")).alias("_idx"))
     drawn = draws.join(indexed, [label, "_idx"]).select(S.ID, label, "_draw")
-    copies = drawn.select(S.ID, label, F.row_number().over(
-        Window.partitionBy(S.ID).orderBy("_draw")).cast("int").alias("copy"))
+    # A row of a tiny class can be drawn very many times, so its copies are
+    # numbered with the range-partitioned numbering, not one window task.
+    numbered = dense_positions(drawn.select(S.ID, "_draw"), S.ID, "_draw", "copy")
+    copies = numbered.join(drawn.select(S.ID, label, "_draw"), [S.ID, "_draw"]).select(S.ID, label, "copy")
     return base.unionByName(copies)
 
 

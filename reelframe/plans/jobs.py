@@ -188,10 +188,7 @@ def catalog_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast three years past the last for all titles and per type, and
     write each segment's history with its forecast as one series."""
-    srv = Q.serving(spark, tables_dir)
-    segments = srv.select(F.lit("All").alias("segment"), "release_year").unionByName(
-        srv.filter(F.col("type").isin(S.MOVIE, S.SHOW)).select(F.col("type").alias("segment"), "release_year"))
-    series = T.yearly_series(segments, 2000, None, keys=["segment"])
+    series = Q.segment_series(spark, tables_dir)
     forecast = T.forecast_past_last(series, ["segment"])
     return _save_and_read(spark, {
         "history_with_forecast": T.history_with_forecast(series, forecast, ["segment"]),

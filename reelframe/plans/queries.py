@@ -280,13 +280,17 @@ def forecast_by_genre(spark, tables_dir):
     return T.forecast_trend(s, keys=["primary_genre"], drop_unfit=True)
 
 
-def trend_forecast_by_type(spark, tables_dir):
+def segment_series(spark, tables_dir):
+    """Release counts from 2000 on for all titles ('All') and per type."""
     srv = serving(spark, tables_dir)
     segments = srv.select(F.lit("All").alias("segment"), "release_year").unionByName(
         srv.filter(F.col("type").isin(S.MOVIE, S.SHOW)).select(F.col("type").alias("segment"),
                                                                "release_year"))
-    s = T.yearly_series(segments, 2000, None, keys=["segment"])
-    return T.forecast_past_last(s, ["segment"])
+    return T.yearly_series(segments, 2000, None, keys=["segment"])
+
+
+def trend_forecast_by_type(spark, tables_dir):
+    return T.forecast_past_last(segment_series(spark, tables_dir), ["segment"])
 
 
 # --- recommendation -------------------------------------------------------

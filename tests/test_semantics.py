@@ -332,3 +332,10 @@ def test_ambiguity_flag(spark):
                                 "request_id long, rating string, secondary_genre string")
     got = {r.request_id: r.ambiguous for r in FE.flag_ambiguous(req).collect()}
     assert got == {1: True, 2: False, 3: False, 4: False}
+
+
+def test_single_row_class_is_copied_densely(spark):
+    train = labelled(spark, 60, 1)
+    out = FE.oversample_minority(train)
+    copies = sorted(r.copy for r in out.filter(F.col("label") == S.SHOW).collect())
+    assert copies == list(range(60))
