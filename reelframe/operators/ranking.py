@@ -56,3 +56,16 @@ def dense_positions(df: DataFrame, group: str, value: str, name: str = "position
                          [group, "_part"])
     return joined.select(group, value, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
                          .cast("int").alias(name))
+
+
+# Largest side, in rows, that a join broadcasts after checking its size.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark df for broadcast when a count shows at most max_rows rows;
+    otherwise leave it to a shuffle join (with skew handling).  The count
+    reads at most max_rows + 1 rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -18,6 +18,7 @@ from reelframe import schema as S
 from reelframe.functions import genre_set, normalize_text, round_half_even, strip_ws
 from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.columns import content_expr
+from reelframe.operators.ranking import broadcast_if_small
 
 
 # ---------------------------------------------------------------------------
@@ -90,6 +91,10 @@ def seed_cosine_scores(weights: DataFrame, seeds: DataFrame, keys=("seed_id",))
     seed_rows = seeds.select(F.col(S.ID).alias("seed_row")).distinct()
     seed_vecs = weights.join(seed_rows, weights[S.ID] == seed_rows["seed_row"]).select(
         "seed_row", "term", F.col("weight").alias("ws"))
+    # Seed postings are seeds x terms per seed; broadcast them when a count
+    # shows they are small, so the catalog postings are never shuffled by
+    # term (a common term would make one task hot).
+    seed_vecs = broadcast_if_small(seed_vecs)
     pairs = (seed_vecs.join(weights, "term")
              .filter(F.col(S.ID) != F.col("seed_row"))
              .groupBy("seed_row", S.ID).agg(F.sum(F.col("ws") * F.col("weight")).alias("score")))
