@@ -136,10 +136,13 @@ def approx_duration_quantiles(df: DataFrame, cols=("duration_value", "release_ye
                        F.col("s.q")[1].alias("p50"), F.col("s.q")[2].alias("p75"))
 
 
-def catalog_validation_report(raw: DataFrame) -> DataFrame:
+def catalog_validation_report(raw: DataFrame, kept_ids: DataFrame | None = None) -> DataFrame:
     """One row per (row_id, issue) for rows cleaning would drop, fill or fail
     to parse: title_missing, date_unparsed, duration_unparsed,
-    rating_missing, unexpected_type, repeat."""
+    rating_missing, unexpected_type, repeat.
+
+    kept_ids, when given, are the row ids of an already built clean catalog
+    (the rows repeat-removal kept), which spares a second repeat search."""
     parsed_date = C.date_columns()["date_added"]
     parsed_duration = C.duration_columns()["duration_value"]
     checks = [
@@ -152,7 +155,8 @@ def catalog_validation_report(raw: DataFrame) -> DataFrame:
     per_row = raw.select(S.ID, F.explode(F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
         lambda x: x.isNotNull())).alias("issue"))
-    kept = CL.drop_exact_duplicates(CL.replace_placeholders(raw.select(*S.RAW_COLUMNS)))
+    kept = kept_ids if kept_ids is not None else CL.drop_exact_duplicates(
+        CL.replace_placeholders(raw.select(*S.RAW_COLUMNS)))
     # Repeats are the rows whose id was not kept: an anti-join on the unique
     # id spreads evenly, even when one group of copies is very large.
     repeats = (raw.select(S.ID).join(kept.select(S.ID), S.ID, "left_anti")

@@ -49,7 +49,7 @@ def clean_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "placeholder_counts": P.placeholder_counts(raw),
         "duplicate_counts": P.duplicate_counts(raw),
         "cleaning_audit": P.cleaning_audit(raw, clean),
-        "validation_issues": P.catalog_validation_report(raw),
+        "validation_issues": P.catalog_validation_report(raw, clean.select(S.ID)),
     }, _out(spark, tables_dir, "clean_catalog"))
     return clean
 
