@@ -98,8 +98,10 @@ def seed_cosine_scores(weights: DataFrame, seeds: DataFrame, keys=("seed_id",))
     pairs = (seed_vecs.join(weights, "term")
              .filter(F.col(S.ID) != F.col("seed_row"))
              .groupBy("seed_row", S.ID).agg(F.sum(F.col("ws") * F.col("weight")).alias("score")))
-    return (seeds.select(*keys, F.col(S.ID).alias("seed_row")).join(pairs, "seed_row")
-            .select(*keys, S.ID, "score"))
+    # Every pair of a seed shares its seed_row, so the requests side (small)
+    # is broadcast rather than shuffling a seed's pairs into one task.
+    requests = broadcast_if_small(seeds.select(*keys, F.col(S.ID).alias("seed_row")))
+    return requests.join(pairs, "seed_row").select(*keys, S.ID, "score")
 
 
 def _with_zero_candidates(scores: DataFrame, seeds: DataFrame, base: DataFrame, pool: int,
@@ -138,7 +140,10 @@ def genre_overlap(pairs: DataFrame, base: DataFrame, keys=("seed_id",),
     |S & C| / max(|S|, 1), asymmetric."""
     keys = list(keys)
     genres = base.select(S.ID, genre_set("listed_in").alias("g"))
-    with_seed = pairs.join(genres.select(F.col(S.ID).alias(seed_row), F.col("g").alias("gs")), seed_row)
+    # One genre set per seed row, shared by all of that seed's pairs.
+    seed_genres = genres.join(pairs.select(F.col(seed_row).alias(S.ID)).distinct(), S.ID).select(
+        F.col(S.ID).alias(seed_row), F.col("g").alias("gs"))
+    with_seed = pairs.join(broadcast_if_small(seed_genres), seed_row)
     with_cand = with_seed.join(genres.select(S.ID, F.col("g").alias("gc")), S.ID)
     overlap = F.size(F.array_intersect("gs", "gc")) / F.greatest(F.size("gs"), F.lit(1))
     return with_cand.select(*[c for c in pairs.columns], overlap.cast("double").alias("overlap"))
