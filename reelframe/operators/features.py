@@ -206,12 +206,12 @@ def oversample_minority(train: DataFrame, label: str = "label", seed: int = 42)
     counts = [(r[0], r[1]) for r in train.groupBy(label).agg(F.count(F.lit(1))).collect()]
     base = train.select(S.ID, label, F.lit(0).alias("copy"))
     if not counts:
-        return base
+        return base.select(S.ID, "copy", label)
     largest = max(n for _, n in counts)
     needs = [(c, n, largest - n) for c, n in sorted(counts, key=lambda x: (x[0] is None, x[0])) if n < largest]
     total = sum(d for _, _, d in needs)
     if total == 0:
-        return base
+        return base.select(S.ID, "copy", label)
     # Dense in-class index: rank by hash within bucket plus rows before it.
     keyed = train.select(S.ID, label, _hash(seed).alias("_h")).withColumn(
         "_b", F.shiftright("_h", 64 - BUCKET_BITS))
@@ -240,7 +240,7 @@ def oversample_minority(train: DataFrame, label: str = "label", seed: int = 42)
     # numbered with the range-partitioned numbering, not one window task.
     numbered = dense_positions(drawn.select(S.ID, "_draw"), S.ID, "_draw", "copy")
     copies = numbered.join(drawn.select(S.ID, label, "_draw"), [S.ID, "_draw"]).select(S.ID, label, "copy")
-    return base.unionByName(copies)
+    return base.unionByName(copies).select(S.ID, "copy", label)
 
 
 def balanced_class_weights(train: DataFrame, label: str = "label") -> DataFrame:
