@@ -318,8 +318,10 @@ def similar_pairs(weights: DataFrame, min_score: float = 0.8, eps: float = 1e-9)
 
 _STRIP = "regexp_replace({0}, '^[\\t-\\r\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')"
 
-_POSTINGS_SQL = f"""
-srv AS ({SERVING_TABLE_SQL}),
+def _postings_sql(base_sql: str) -> str:
+    """CTEs srv (the base table), tf, vocab and w (unit-length weights)."""
+    return f"""
+srv AS ({base_sql}),
 doc AS (SELECT row_id, trim(regexp_replace(lower(concat_ws(' ', listed_in, director, "cast", country,
                                                             substring(description, 1, 200))),
                                              '[^a-z0-9]+', ' ', 'g')) AS t FROM srv),
@@ -335,6 +337,9 @@ w AS MATERIALIZED (SELECT row_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITIO
                   FROM raw)
 """
 
+
+_POSTINGS_SQL = _postings_sql(SERVING_TABLE_SQL)
+
 BUILD_VOCABULARY_SQL = f"""
 WITH {_POSTINGS_SQL}
 SELECT CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS rank, term, total, df FROM vocab
@@ -391,3 +396,47 @@ SELECT recs.seed_id, recs.rank, recs.row_id, srv.title, srv.type, srv.release_ye
          AS genre_line
 FROM recs JOIN srv USING (row_id)
 """
+
+FILLED_CLEAN_SQL = f"""
+SELECT row_id, show_id, type, title, coalesce(director, 'Unknown') AS director, coalesce("cast", '') AS "cast",
+       coalesce(country, 'Unknown') AS country, date_added, release_year, coalesce(rating, 'Not Rated') AS rating,
+       duration, coalesce(listed_in, '') AS listed_in, coalesce(description, '') AS description
+FROM ({CLEAN_CATALOG_SQL})
+"""
+
+RECOMMEND_DIVERSE_SQL = f"""
+WITH {_postings_sql(FILLED_CLEAN_SQL)}, {_SEEDS_SQL},
+everyone AS (SELECT seeds.seed_id, seeds.seed_row, srv.row_id, coalesce(scores.score, 0) AS score
+             FROM seeds JOIN srv ON srv.row_id <> seeds.seed_row
+             LEFT JOIN scores ON scores.seed_id = seeds.seed_id AND scores.row_id = srv.row_id),
+pool AS (SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY round_even(score, 9) DESC, row_id)
+                   AS pool_rank
+         FROM everyone QUALIFY pool_rank <= 10),
+typed AS (SELECT pool.*, c.type, c.listed_in AS lc, s.listed_in AS ls,
+                 round_even(score - CASE WHEN c.type IS NOT DISTINCT FROM s.type THEN 0.02 ELSE 0 END, 3)
+                   AS adjusted
+          FROM pool JOIN srv c ON c.row_id = pool.row_id JOIN srv s ON s.row_id = pool.seed_row),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY adjusted DESC, pool_rank) AS rank
+           FROM typed QUALIFY rank <= 5),
+g AS (SELECT *, list_distinct(list_transform(string_split(ls, ','), lambda x: {_STRIP.format('x')})) AS gs,
+             list_distinct(list_transform(string_split(lc, ','), lambda x: {_STRIP.format('x')})) AS gc
+      FROM ranked)
+SELECT seed_id, CAST(rank AS INTEGER) AS rank, row_id, type, round_even(score, 3) AS similarity,
+       round_even(len(list_intersect(gs, gc)) / greatest(len(gs), 1), 2) AS overlap
+FROM g
+"""
+
+EVALUATE_RECOMMENDATIONS_SQL = f"""
+WITH recs AS ({RECOMMEND_DIVERSE_SQL}), {_postings_sql(FILLED_CLEAN_SQL)}, {_SEEDS_SQL}
+SELECT recs.seed_id, avg(similarity) AS mean_similarity, avg(overlap) AS mean_overlap,
+       avg(CASE WHEN recs.type IS NOT DISTINCT FROM s.type THEN 1.0 ELSE 0.0 END) AS same_type_share,
+       count(DISTINCT recs.type) / count(*) AS diversity
+FROM recs JOIN seeds USING (seed_id) JOIN srv s ON s.row_id = seeds.seed_row
+GROUP BY recs.seed_id
+"""
+
+RECOMMENDATION_QUALITY_SQL = f"""
+SELECT count(*) AS n_seeds, avg(mean_similarity) AS avg_similarity, avg(mean_overlap) AS avg_overlap,
+       avg(diversity) AS avg_diversity
+FROM ({EVALUATE_RECOMMENDATIONS_SQL})
+"""
