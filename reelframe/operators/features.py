@@ -337,3 +337,23 @@ WITH {_quota_sql(f"SELECT type AS label FROM ({CLEAN_CATALOG_SQL}) WHERE release
 tr AS (SELECT label, n - quota AS n FROM quota)
 SELECT label, n, (SELECT sum(n) FROM tr) / ((SELECT count(*) FROM tr) * n) AS weight FROM tr
 """
+
+PREPARE_FEATURES_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+f AS (SELECT row_id, type AS label,
+             CASE WHEN listed_in IS NULL OR {_STRIP.format('listed_in')} = '' THEN 'Unknown'
+                  ELSE {_STRIP.format("split_part(listed_in, ',', 1)")} END AS pg,
+             coalesce({_STRIP.format("split_part(country, ',', 1)")}, 'nan') AS pc,
+             coalesce(rating, 'nan') AS rt, release_year,
+             coalesce(year_added::DOUBLE, (SELECT median(year_added::DOUBLE) FROM clean)) AS year_added,
+             coalesce(duration_value::DOUBLE, (SELECT median(duration_value::DOUBLE) FROM clean)) AS duration_value,
+             CASE WHEN director = 'Unknown' THEN 0 ELSE 1 END AS director_known
+      FROM clean WHERE release_year IS NOT NULL)
+SELECT row_id, label,
+       CAST(dense_rank() OVER (ORDER BY coalesce(label, 'nan')) - 1 AS INTEGER) AS label_code,
+       CAST(dense_rank() OVER (ORDER BY pg) - 1 AS INTEGER) AS primary_genre_enc,
+       CAST(dense_rank() OVER (ORDER BY pc) - 1 AS INTEGER) AS primary_country_enc,
+       CAST(dense_rank() OVER (ORDER BY rt) - 1 AS INTEGER) AS rating_enc,
+       release_year, year_added, duration_value, director_known
+FROM f
+"""

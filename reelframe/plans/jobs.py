@@ -19,6 +19,7 @@ from reelframe.operators import features as FE
 from reelframe.operators import profile as P
 from reelframe.operators import similarity as R
 from reelframe.operators import trend as T
+from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL
 from reelframe.operators.metrics import classification_metrics
 from reelframe.plans import classifier as CF
 from reelframe.plans import queries as Q
@@ -222,3 +223,31 @@ def run_all_tasks(spark: SparkSession, tables_dir: str, tasks=(1, 2, 3, 4, 5, 6)
             ok = False
         results.append((len(results) + 1, number, name, ok))
     return spark.createDataFrame(results, "position int, task int, name string, ok boolean")
+
+
+# DuckDB statement of the business insight rows, for tests.
+
+BUSINESS_INSIGHTS_SQL = f"""
+WITH clean AS ({CLEAN_CATALOG_SQL}),
+n AS (SELECT count(*) AS n FROM clean),
+c AS (SELECT country, count(*) AS k,
+             row_number() OVER (ORDER BY count(*) DESC, country) AS r
+      FROM clean WHERE country IS NOT NULL AND country <> 'Unknown' GROUP BY country),
+rt AS (SELECT rating, count(*) AS k FROM clean WHERE rating IS NOT NULL GROUP BY rating
+       ORDER BY k DESC, rating LIMIT 1),
+s AS (SELECT release_year, count(*) AS k FROM clean WHERE release_year BETWEEN 2000 AND 2021
+      GROUP BY release_year),
+fit AS (SELECT regr_slope(k, release_year) AS b, regr_intercept(k, release_year) AS a,
+               count(DISTINCT release_year) AS years FROM s)
+SELECT 'content_mix' AS topic, 'movie_pct' AS metric, NULL AS label,
+       100.0 * (SELECT count(*) FROM clean WHERE type = 'Movie') / (SELECT n FROM n) AS value
+UNION ALL SELECT 'markets', 'top_country_1', country, k::DOUBLE FROM c WHERE r = 1
+UNION ALL SELECT 'markets', 'top_country_2', country, k::DOUBLE FROM c WHERE r = 2
+UNION ALL SELECT 'growth', 'forecast_titles', '2025',
+       CASE WHEN years >= 2 THEN round_even(greatest(a + b * 2025, 0), 0) END FROM fit
+UNION ALL SELECT 'ratings', 'top_rating', rating, k::DOUBLE FROM rt
+UNION ALL SELECT 'data_quality', 'missing_director_pct', NULL,
+       100.0 * (SELECT count(*) FROM clean WHERE director = 'Unknown') / (SELECT n FROM n)
+UNION ALL SELECT 'data_quality', 'missing_country_pct', NULL,
+       100.0 * (SELECT count(*) FROM clean WHERE country = 'Unknown') / (SELECT n FROM n)
+"""
