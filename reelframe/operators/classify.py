@@ -20,11 +20,10 @@ from reelframe import schema as S
 from reelframe.operators import features as FE
 from reelframe.operators.metrics import classification_metrics
 
-LABELS = (S.MOVIE, S.SHOW)  # label_code 0 and 1
 MAX_BINS_CAP = 4096
-# Execution settings for tree learners (no effect on the fitted trees):
-# more memory per pass lets MLlib grow more nodes per pass over the data,
-# and cached node ids spare deep trees a walk from the root on every level.
+# How MLlib schedules tree growth: more memory per pass lets it grow more
+# nodes per pass over the data, and cached node ids spare deep trees a walk
+# from the root on every level.
 TREE_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
 
 

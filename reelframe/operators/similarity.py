@@ -18,7 +18,7 @@ from reelframe import schema as S
 from reelframe.functions import genre_set, normalize_text, round_half_even, strip_ws
 from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.columns import content_expr
-from reelframe.operators.ranking import broadcast_if_small
+from reelframe.operators.ranking import BROADCAST_ROWS
 
 
 # ---------------------------------------------------------------------------
@@ -80,27 +80,34 @@ def resolve_seeds(requests: DataFrame, base: DataFrame, key: str = "seed_id") ->
                                                        if c not in (key, "title")], "title", S.ID)
 
 
-def seed_cosine_scores(weights: DataFrame, seeds: DataFrame, keys=("seed_id",)) -> DataFrame:
+def _small_seed_side(seeds: DataFrame, terms_per_row: int) -> bool:
+    """True when the seeds' postings are provably small enough to broadcast:
+    at most (seed rows) x (vocabulary size) rows.  Counts only the seeds."""
+    return seeds.count() * terms_per_row <= BROADCAST_ROWS
+
+
+def seed_cosine_scores(weights: DataFrame, seeds: DataFrame, keys=("seed_id",),
+                       terms_per_row: int = 5000) -> DataFrame:
     """(keys, row_id, score) for every other row sharing a term with the
     seed's row; the seed's own row is left out, identical twins kept.
 
     Scores are computed once per distinct seed row and then attached to
-    every request for that row.
+    every request for that row.  terms_per_row bounds a row's postings (the
+    vocabulary size); when seeds x terms_per_row is small the seed postings
+    and requests are broadcast, so the catalog postings are never shuffled
+    by term (a common term would make one task hot) and a seed's pairs are
+    never gathered on one key.
     """
     keys = list(keys)
     seed_rows = seeds.select(F.col(S.ID).alias("seed_row")).distinct()
     seed_vecs = weights.join(seed_rows, weights[S.ID] == seed_rows["seed_row"]).select(
         "seed_row", "term", F.col("weight").alias("ws"))
-    # Seed postings are seeds x terms per seed; broadcast them when a count
-    # shows they are small, so the catalog postings are never shuffled by
-    # term (a common term would make one task hot).
-    seed_vecs = broadcast_if_small(seed_vecs)
+    requests = seeds.select(*keys, F.col(S.ID).alias("seed_row"))
+    if _small_seed_side(seeds, terms_per_row):
+        seed_vecs, requests = F.broadcast(seed_vecs), F.broadcast(requests)
     pairs = (seed_vecs.join(weights, "term")
              .filter(F.col(S.ID) != F.col("seed_row"))
              .groupBy("seed_row", S.ID).agg(F.sum(F.col("ws") * F.col("weight")).alias("score")))
-    # Every pair of a seed shares its seed_row, so the requests side (small)
-    # is broadcast rather than shuffling a seed's pairs into one task.
-    requests = broadcast_if_small(seeds.select(*keys, F.col(S.ID).alias("seed_row")))
     return requests.join(pairs, "seed_row").select(*keys, S.ID, "score")
 
 
@@ -135,15 +142,20 @@ def recommend_similar(weights: DataFrame, seeds: DataFrame, base: DataFrame, n:
 
 
 def genre_overlap(pairs: DataFrame, base: DataFrame, keys=("seed_id",),
-                  seed_row: str = "seed_row") -> DataFrame:
+                  seed_row: str = "seed_row", seeds: DataFrame | None = None) -> DataFrame:
     """Share of the seed's distinct genres that the candidate also has:
-    |S & C| / max(|S|, 1), asymmetric."""
+    |S & C| / max(|S|, 1), asymmetric.
+
+    seeds (keys, row_id), when given, supplies the seed rows directly, so the
+    seed genre sets (one per seed row, shared by all its pairs) can be
+    broadcast after counting only the seeds."""
     keys = list(keys)
     genres = base.select(S.ID, genre_set("listed_in").alias("g"))
-    # One genre set per seed row, shared by all of that seed's pairs.
-    seed_genres = genres.join(pairs.select(F.col(seed_row).alias(S.ID)).distinct(), S.ID).select(
-        F.col(S.ID).alias(seed_row), F.col("g").alias("gs"))
-    with_seed = pairs.join(broadcast_if_small(seed_genres), seed_row)
+    rows = (seeds.select(S.ID) if seeds is not None else pairs.select(F.col(seed_row).alias(S.ID))).distinct()
+    seed_genres = genres.join(rows, S.ID).select(F.col(S.ID).alias(seed_row), F.col("g").alias("gs"))
+    if seeds is not None and seeds.count() <= BROADCAST_ROWS:
+        seed_genres = F.broadcast(seed_genres)
+    with_seed = pairs.join(seed_genres, seed_row)
     with_cand = with_seed.join(genres.select(S.ID, F.col("g").alias("gc")), S.ID)
     overlap = F.size(F.array_intersect("gs", "gc")) / F.greatest(F.size("gs"), F.lit(1))
     return with_cand.select(*[c for c in pairs.columns], overlap.cast("double").alias("overlap"))
@@ -169,7 +181,8 @@ def recommend_diverse(weights: DataFrame, seeds: DataFrame, base: DataFrame, n:
     adjusted = round_half_even(F.col("score") - F.when(same, F.lit(penalty)).otherwise(F.lit(0.0)), 3)
     w = Window.partitionBy(*keys).orderBy(adjusted.desc(), F.col("pool_rank").asc())
     kept = pooled.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    with_overlap = genre_overlap(kept.select(*keys, "seed_row", S.ID, "rank", "type", "score"), base, keys)
+    with_overlap = genre_overlap(kept.select(*keys, "seed_row", S.ID, "rank", "type", "score"), base, keys,
+                                 seeds=seeds.select(S.ID))
     return with_overlap.select(*keys, F.col("rank").cast("int"), S.ID, "type",
                                round_half_even("score", 3).alias("similarity"),
                                round_half_even("overlap", 2).alias("overlap"))

@@ -367,7 +367,7 @@ def genre_overlap(spark, tables_dir):
     base, seeds, weights = _served_seeds(spark, tables_dir)
     pairs = R.seed_cosine_scores(weights, seeds).join(
         seeds.select("seed_id", F.col(S.ID).alias("seed_row")), "seed_id")
-    return R.genre_overlap(pairs.select("seed_id", "seed_row", S.ID), base).select(
+    return R.genre_overlap(pairs.select("seed_id", "seed_row", S.ID), base, seeds=seeds).select(
         "seed_id", S.ID, "overlap")
 
 
