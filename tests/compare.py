@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
 
 import duckdb
 
@@ -16,6 +17,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     # The Spark JVM shares the machine; keep DuckDB well inside the rest.
     con.execute("SET memory_limit = '4GB'")
     con.execute("SET threads = 4")
+    # Spill into a fresh scratch folder, not the working directory.
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='duck-spill-')}'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
