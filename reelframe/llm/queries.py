@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelframe.llm import byte_bpe, fingerprints, packing, page_text, token_counts
+from reelframe.llm import (
+    byte_bpe, fingerprints, packing, page_text, repeated_passages, token_counts, toxicity)
 from reelframe.llm.tokens import vocabulary_path
 
 
@@ -42,3 +44,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return page_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that
+    stand anywhere else too."""
+    cut = repeated_passages.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, table(spark, tables_dir, "labels"))
+    return (toxicity.score(documents, model)
+            .select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted"))
