@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm import (
-    byte_bpe, fingerprints, packing, page_text, repeated_passages, token_counts, toxicity)
+    byte_bpe, fingerprints, near_duplicates, packing, page_text, repeated_passages, token_counts,
+    toxicity)
 from reelframe.llm.tokens import vocabulary_path
 
 
@@ -59,3 +60,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(documents, table(spark, tables_dir, "labels"))
     return (toxicity.score(documents, model)
             .select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    documents = table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicates(documents).select("doc_id", "class_id")
