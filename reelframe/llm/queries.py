@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm import (
-    byte_bpe, fingerprints, near_duplicates, packing, page_text, repeated_passages, token_counts,
-    toxicity)
+    byte_bpe, fingerprints, near_duplicates, packing, page_text, repeated_passages, search,
+    token_counts, toxicity)
 from reelframe.llm.tokens import vocabulary_path
 
 
@@ -66,3 +66,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     documents = table(spark, tables_dir, "documents")
     return near_duplicates.near_duplicates(documents).select("doc_id", "class_id")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match every fiftieth document's key terms."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return search.search(documents, documents.filter("doc_id % 50 = 0"))

@@ -22,7 +22,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.byte_bpe import struct_array
@@ -216,3 +216,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     return (own.join(spans.hint("shuffle_hash"), "_row", "left")
             .select(*kept, cut(F.col(text), F.col("_spans")).alias("_cut")).select(*kept, "_cut.*"))
+
+
+def whole_characters(kept: Column) -> Column:
+    """Remaining bytes as text, without the rest of characters cut in two."""
+    @F.arrow_udf("string")
+    def decoded(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
+
+    return decoded(kept)
