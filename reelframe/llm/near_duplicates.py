@@ -25,6 +25,7 @@ SHINGLE = 5            # words
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6    # of registers; at 0.8 all bands differ once in 16,000 pairs
 REGISTERS = BANDS * ROWS
+AGAINST = 64           # texts of a band that all others are compared with in one turn, about
 AT_ONCE = 300_000      # shingles that are dealt to registers together
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -129,6 +130,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(measured("_a", "_b") >= threshold).select("a", "b")
 
 
+def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with the label of their text's group; a text alone is its own."""
+    return rows.join(groups, F.col("_text") == F.col("node"), "left").select(
+        *rows.columns, F.coalesce("label", "_text").alias("label"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """One row per document: key, _text (a hash of its text) and class_id, the
@@ -167,26 +174,29 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = (buckets.groupBy("_text").agg(F.min("least").alias("b")).filter("_text <> b")
              .select(F.col("_text").alias("a"), "b"))
     groups = saved(components(_verified(pairs, sets, threshold)), "groups")
-    # Then, in bands whose texts aren't all connected yet, against the next
-    # text each time, until every unconnected pair of a band was compared.
-    turn = buckets.groupBy("band").agg(F.min("_text").alias("b"))
-    while True:
-        named = (buckets.select("band", "_text").join(groups, F.col("_text") == F.col("node"), "left")
-                 .select("band", "_text", F.coalesce("label", "_text").alias("label")))
-        apart = named.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
-        open_bands = saved(named.join(apart.select("band"), "band").join(turn, "band"), "open-bands")
-        if open_bands.isEmpty():
-            break
-        against = open_bands.filter("_text = b").select("band", F.col("label").alias("own"))
-        pairs = (open_bands.join(against, "band").filter("_text > b AND label <> own")
-                 .select(F.col("_text").alias("a"), "b").distinct())
-        links = _verified(pairs, sets, threshold)
-        joined = saved(components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("label").alias("b")))), "groups")
-        turn = saved(open_bands.filter("_text > b").groupBy("band").agg(F.min("_text").alias("b")), "turn")
-        dropped(groups)
-        groups = joined
-
-    named = signed.join(groups, F.col("_text") == F.col("node"), "left").select(
-        key, "_text", F.coalesce("label", "_text").alias("_group"))
+    # In a band whose texts aren't all connected yet, two unconnected texts may
+    # still be similar.  One of them then lies outside the band's largest
+    # group, so those outside are compared with all others, some in each turn.
+    named = _labelled(buckets.select("band", "_text"), groups)
+    sizes = (named.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"))
+             .filter("n > largest.n")
+             .select("band", F.col("largest.label").alias("largest"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / AGAINST).alias("turns")))
+    turn = F.when(F.col("label") != F.col("largest"), F.pmod(F.xxhash64("_text"), "turns"))
+    waiting = saved(named.join(sizes, "band").select("band", "_text", turn.alias("turn")), "waiting")
+    for now in range((waiting.agg(F.max("turn")).first()[0] or 0) + 1):
+        rows = _labelled(waiting, groups)
+        against = rows.filter(F.col("turn") == now).select("band", F.col("_text").alias("b"), F.col("label").alias("own"))
+        pairs = (rows.join(against, "band").filter("label <> own")
+                 .select(F.greatest("_text", "b").alias("a"), F.least("_text", "b").alias("b")).distinct())
+        links = saved(_verified(pairs, sets, threshold), "links")
+        if not links.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
+            joined = saved(components(links.unionByName(known)), "groups")
+            dropped(groups)
+            groups = joined
+
+    named = _labelled(signed.select(key, "_text"), groups).withColumnRenamed("label", "_group")
     least = named.groupBy("_group").agg(F.min(key).alias("class_id"))
     return named.join(least, "_group").select(key, "_text", "class_id")
