@@ -20,7 +20,6 @@ from reelframe import schema as S
 from reelframe.operators import features as FE
 from reelframe.operators.metrics import classification_metrics
 
-MAX_BINS_CAP = 4096
 # How MLlib schedules tree growth: more memory per pass lets it grow more
 # nodes per pass over the data, and cached node ids spare deep trees a walk
 # from the root on every level.
@@ -28,11 +27,12 @@ TREE_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterv
 
 
 def max_bins_for(dictionary: DataFrame | None, floor: int = 32) -> int:
-    """Enough bins for the largest feature dictionary (capped)."""
+    """Enough bins for the largest feature dictionary, so that every code
+    stays a split candidate."""
     if dictionary is None:
         return floor
     largest = dictionary.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
-    return int(min(max(floor, largest + 1), MAX_BINS_CAP))
+    return int(max(floor, largest + 1))
 
 
 # Training rows per partition, and the fewest partitions a fit runs on.
@@ -41,7 +41,7 @@ MIN_PARTITIONS = 8
 
 
 def training_layout(df: DataFrame) -> DataFrame:
-    """Lay training rows out by a hash of row_id into a partition count set
+    """Lay training rows out by a hash of row_id (and copy) into a partition count set
     by the data size, sorted inside each partition.
 
     MLlib draws bootstrap samples per partition, so a fixed layout makes a
@@ -52,7 +52,7 @@ def training_layout(df: DataFrame) -> DataFrame:
     n = df.count()
     parts = max(MIN_PARTITIONS, -(-n // ROWS_PER_PARTITION))
     order = [c for c in (S.ID, "copy") if c in df.columns]
-    return df.repartition(parts, S.ID).sortWithinPartitions(*order)
+    return df.repartition(parts, *order).sortWithinPartitions(*order)
 
 
 def _assembler(cols) -> VectorAssembler:

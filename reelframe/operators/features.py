@@ -124,15 +124,21 @@ def _hash(seed: int) -> F.Column:
 def class_quotas(df: DataFrame, label: str, test: float) -> DataFrame:
     """(label, n, quota): T = ceil(test * N) test rows shared by class in
     proportion, the largest remainders (ties by class) taking one more."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
+    return quotas_of_counts(df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c")), label, test)
+
+
+def quotas_of_counts(counts: DataFrame, label: str, test: float) -> DataFrame:
+    """The quotas of class_quotas from a table of (label, n_c)."""
     # The class table has one row per class, so windows over all of it are
     # cheap.
     everything = Window.partitionBy()
     total = F.sum("n_c").over(everything)
     base = counts.select(label, "n_c", total.alias("n_all"), F.ceil(F.lit(test) * total).alias("n_test"))
-    share = F.col("n_test") * F.col("n_c")
-    base = base.select(label, "n_c", F.floor(share / F.col("n_all")).alias("q0"),
-                       (share - F.floor(share / F.col("n_all")) * F.col("n_all")).alias("rem"), "n_test")
+    # Products of two row counts outgrow 64 bits from some billions of rows on.
+    share = F.col("n_test").cast("decimal(19,0)") * F.col("n_c").cast("decimal(18,0)")
+    rem = (share % F.col("n_all").cast("decimal(19,0)")).cast("long")
+    whole = F.expr("CAST(n_test AS DECIMAL(19,0)) * CAST(n_c AS DECIMAL(18,0)) DIV CAST(n_all AS DECIMAL(19,0))")
+    base = base.select(label, "n_c", whole.cast("long").alias("q0"), rem.alias("rem"), "n_test")
     rank = F.row_number().over(everything.orderBy(F.col("rem").desc(), F.col(label).asc()))
     extra = F.col("n_test") - F.sum("q0").over(everything)
     return base.select(label, F.col("n_c").alias("n"),

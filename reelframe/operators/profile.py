@@ -14,6 +14,7 @@ from reelframe import schema as S
 from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
 from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, DATE_SQL, strip_sql
+from reelframe.operators.features import FILM_RATINGS
 
 
 def _unpivot_one_row(row: DataFrame, cols: list[str], name: str = "column",
@@ -136,13 +137,11 @@ def approx_duration_quantiles(df: DataFrame, cols=("duration_value", "release_ye
                        F.col("s.q")[1].alias("p50"), F.col("s.q")[2].alias("p75"))
 
 
-def catalog_validation_report(raw: DataFrame, kept_ids: DataFrame | None = None) -> DataFrame:
+def catalog_validation_report(raw: DataFrame) -> DataFrame:
     """One row per (row_id, issue) for rows cleaning would drop, fill or fail
     to parse: title_missing, date_unparsed, duration_unparsed,
-    rating_missing, unexpected_type, repeat.
-
-    kept_ids, when given, are the row ids of an already built clean catalog
-    (the rows repeat-removal kept), which spares a second repeat search."""
+    rating_missing, unexpected_type, repeat.  A repeat equals an earlier row
+    in every column as delivered."""
     parsed_date = C.date_columns()["date_added"]
     parsed_duration = C.duration_columns()["duration_value"]
     checks = [
@@ -155,8 +154,7 @@ def catalog_validation_report(raw: DataFrame, kept_ids: DataFrame | None = None)
     per_row = raw.select(S.ID, F.explode(F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
         lambda x: x.isNotNull())).alias("issue"))
-    kept = kept_ids if kept_ids is not None else CL.drop_exact_duplicates(
-        CL.replace_placeholders(raw.select(*S.RAW_COLUMNS)))
+    kept = CL.drop_exact_duplicates(raw.select(*S.RAW_COLUMNS))
     # Repeats are the rows whose id was not kept: an anti-join on the unique
     # id spreads evenly, even when one group of copies is very large.
     repeats = (raw.select(S.ID).join(kept.select(S.ID), S.ID, "left_anti")
@@ -164,6 +162,32 @@ def catalog_validation_report(raw: DataFrame, kept_ids: DataFrame | None = None)
     return per_row.unionByName(repeats)
 
 
+def identical_content_groups(content: DataFrame, text: str = "content_clean") -> DataFrame:
+    """(group_row_id, row_id, n) for rows that share a non-empty text with
+    another; the group is named by its lowest row_id.
+
+    Groups are counted before they are joined back, so one large group of
+    copies is merged on each task and its rows stay spread."""
+    keyed = content.filter(F.length(text) > 0).select(S.ID, F.sha2(F.col(text), 256).alias("_text"))
+    groups = keyed.groupBy("_text").agg(F.min(S.ID).alias("group_row_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return keyed.join(groups, "_text").select("group_row_id", S.ID, "n")
+
+
+def rating_genre_conflicts(clean: DataFrame) -> DataFrame:
+    """Titles whose film rating contradicts a TV genre: (row_id, type, rating,
+    tv_genre, second_genre, n_type).  second_genre tells whether the second
+    genre is the contradicting one, n_type how many such titles the type has."""
+    genres = F.filter("genres", lambda g: F.length(g) > 0)
+    tv = F.filter(genres, lambda g: g.contains("TV"))
+    found = (clean.filter(F.col("rating").isin(*FILM_RATINGS) & (F.size(tv) > 0))
+             .select(S.ID, "type", "rating", tv[0].alias("tv_genre"),
+                     F.coalesce(F.get(genres, F.lit(1)).contains("TV"), F.lit(False)).alias("second_genre")))
+    # One row per type, so the join is a broadcast of a handful of rows.
+    per_type = found.groupBy("type").agg(F.count(F.lit(1)).alias("n_type"))
+    return found.join(F.broadcast(per_type), "type").select(
+        S.ID, "type", "rating", "tv_genre", "second_genre", "n_type")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, for tests.
 
@@ -222,11 +246,7 @@ FROM (VALUES """ + ", ".join(
 
 CATALOG_VALIDATION_REPORT_SQL = f"""
 WITH kept AS (
-  SELECT min(row_id) AS row_id FROM (
-    SELECT row_id, show_id, type, title,
-           CASE WHEN director IS NULL OR director IN ('', ' ', 'Not Given') THEN 'Unknown' ELSE director END AS director,
-           "cast", CASE WHEN country IS NULL OR country = 'Not Given' THEN 'Unknown' ELSE country END AS country,
-           date_added, release_year, rating, duration, listed_in, description FROM catalog_raw)
+  SELECT min(row_id) AS row_id FROM catalog_raw
   GROUP BY show_id, type, title, director, "cast", country, date_added, release_year, rating, duration,
            listed_in, description),
 dates AS (SELECT row_id, date_added, {DATE_SQL} AS parsed

@@ -18,7 +18,7 @@ from reelframe import schema as S
 from reelframe.functions import genre_set, normalize_text, round_half_even, strip_ws
 from reelframe.operators.catalog_sql import CLEAN_CATALOG_SQL, SERVING_TABLE_SQL
 from reelframe.operators.columns import content_expr
-from reelframe.operators.ranking import BROADCAST_ROWS
+from reelframe.operators.ranking import BROADCAST_ROWS, broadcast_if_small
 
 
 # ---------------------------------------------------------------------------
@@ -28,20 +28,19 @@ def content_clean_expr(description_chars: int = 200) -> Column:
     return normalize_text(content_expr(description_chars))
 
 
-def term_counts(base: DataFrame, stop_words, description_chars: int = 200) -> DataFrame:
+def term_counts(base: DataFrame, stop_words: DataFrame | None = None, description_chars: int = 200) -> DataFrame:
     """(row_id, term, tf): words of at least two characters of the
     normalised content text, stop words dropped, counted per row.
 
     Plain explode, filter and grouped count keep the whole step in generated
-    code; the stop list becomes a hashed set lookup, and the partial
-    aggregate merges a row's repeated words before the shuffle.
+    code, and the partial aggregate merges a row's repeated words before the
+    shuffle.  stop_words is a table of (term), of any length.
     """
     words = base.select(S.ID, F.explode(F.split(content_clean_expr(description_chars), " ")).alias("term"))
-    keep = F.length("term") >= 2
-    stops = sorted(set(stop_words or ()))
-    if stops:
-        keep = keep & ~F.col("term").isin(*stops)
-    return words.filter(keep).groupBy(S.ID, "term").agg(F.count(F.lit(1)).alias("tf"))
+    words = words.filter(F.length("term") >= 2)
+    if stop_words is not None:
+        words = words.join(broadcast_if_small(stop_words.select("term").distinct()), "term", "left_anti")
+    return words.groupBy(S.ID, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def build_vocabulary(counts: DataFrame, max_terms: int = 5000) -> DataFrame:

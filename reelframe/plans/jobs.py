@@ -8,6 +8,8 @@ through the saved clean stage, so they never repeat the cleaning.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from reelframe.plans.catalog import CLEAN_LAYOUT
 from reelframe.session import workspace
 from reelframe.sources import store
 
+LOG = logging.getLogger(__name__)
+
 
 def _out(spark: SparkSession, tables_dir: str, job: str) -> str:
     return workspace(spark, tables_dir, "jobs", job)
@@ -50,7 +54,7 @@ def clean_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "placeholder_counts": P.placeholder_counts(raw),
         "duplicate_counts": P.duplicate_counts(raw),
         "cleaning_audit": P.cleaning_audit(raw, clean),
-        "validation_issues": P.catalog_validation_report(raw, clean.select(S.ID)),
+        "validation_issues": P.catalog_validation_report(raw),
     }, _out(spark, tables_dir, "clean_catalog"))
     return clean
 
@@ -220,6 +224,7 @@ def run_all_tasks(spark: SparkSession, tables_dir: str, tasks=(1, 2, 3, 4, 5, 6)
             job(spark, tables_dir).count()
             ok = True
         except Exception:  # a failed task is recorded, and the next one runs
+            LOG.exception("task %d (%s) failed", number, name)
             ok = False
         results.append((len(results) + 1, number, name, ok))
     return spark.createDataFrame(results, "position int, task int, name string, ok boolean")

@@ -296,32 +296,28 @@ def trend_forecast_by_type(spark, tables_dir):
 # --- recommendation -------------------------------------------------------
 
 
-# A stop list is a short word list; a longer table is refused rather than
-# shipped to every task.
-MAX_STOP_WORDS = 100_000
-
-
-def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    terms = read_table(spark, tables_dir, "stop_terms").filter(F.col("term").isNotNull())
-    rows = terms.select("term").limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError("stop list longer than %d words" % MAX_STOP_WORDS)
-    return [r[0] for r in rows]
+def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stop_terms").select("term").filter(F.col("term").isNotNull())
 
 
 # Bump when tokenisation or weighting changes, so saved weights are rebuilt.
-WEIGHTS_LAYOUT = "weights-v2"
+WEIGHTS_LAYOUT = "weights-v3"
 
 
 def similarity_model(spark: SparkSession, tables_dir: str, base: DataFrame, base_name: str,
                      max_terms: int = 5000):
-    """(vocabulary, weights) over a base table, built once and saved in the
-    folder's workspace; later reports read the saved postings."""
-    root = workspace(spark, tables_dir, WEIGHTS_LAYOUT, f"{base_name}-{max_terms}")
+    """(vocabulary, weights) over a base table, built once for each version
+    of the clean catalog and of the stop list, and saved in the folder's
+    workspace; later reports read the saved postings."""
+    stops = stop_words(spark, tables_dir)
+    clean(spark, tables_dir)
+    version = store.latest(spark, workspace(spark, tables_dir, CLEAN_LAYOUT)).rsplit("/", 1)[-1]
+    n, mark = stops.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("term"))).first()
+    root = workspace(spark, tables_dir, WEIGHTS_LAYOUT, f"{base_name}-{max_terms}", f"{version}-{n}-{mark or 0}")
     vocab = store.load(spark, f"{root}/vocabulary")
     weights = store.load(spark, f"{root}/weights")
     if vocab is None or weights is None:
-        counts = R.term_counts(base, stop_words(spark, tables_dir))
+        counts = R.term_counts(base, stops)
         store.save(R.build_vocabulary(counts, max_terms), f"{root}/vocabulary")
         vocab = store.load(spark, f"{root}/vocabulary")
         store.save(R.tfidf_weights(base, counts, vocab), f"{root}/weights")
@@ -603,3 +599,11 @@ def similar_title_pairs(spark, tables_dir, min_score: float = 0.8):
 
 def near_duplicate_groups(spark, tables_dir):
     return P.near_duplicate_groups(clean(spark, tables_dir))
+
+
+def identical_content_groups(spark, tables_dir):
+    return P.identical_content_groups(normalize_text(spark, tables_dir))
+
+
+def rating_genre_conflicts(spark, tables_dir):
+    return P.rating_genre_conflicts(clean(spark, tables_dir))

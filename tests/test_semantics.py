@@ -186,7 +186,7 @@ def base_rows(spark, texts, types=None):
 
 def weights_of(spark, texts, stop_words=()):
     base = base_rows(spark, texts)
-    counts = R.term_counts(base, list(stop_words))
+    counts = R.term_counts(base, base.sparkSession.createDataFrame([(w,) for w in stop_words], "term string"))
     vocab = R.build_vocabulary(counts)
     return base, vocab, R.tfidf_weights(base, counts, vocab)
 
