@@ -25,7 +25,7 @@ SHINGLE = 5            # words
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6    # of registers; at 0.8 all bands differ once in 16,000 pairs
 REGISTERS = BANDS * ROWS
-AGAINST = 64           # texts of a band that all others are compared with in one turn, about
+AGAINST = 4            # texts of a band that all others are compared with in the first turn, about
 AT_ONCE = 300_000      # shingles that are dealt to registers together
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -176,14 +176,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     groups = saved(components(_verified(pairs, sets, threshold)), "groups")
     # In a band whose texts aren't all connected yet, two unconnected texts may
     # still be similar.  One of them then lies outside the band's largest
-    # group, so those outside are compared with all others, some in each turn.
+    # group, so those outside are compared with all others: a few first, which
+    # connect most copies of one text, and twice as many in each further turn.
     named = _labelled(buckets.select("band", "_text"), groups)
     sizes = (named.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"))
              .filter("n > largest.n")
-             .select("band", F.col("largest.label").alias("largest"),
-                     F.ceil((F.col("n") - F.col("largest.n")) / AGAINST).alias("turns")))
-    turn = F.when(F.col("label") != F.col("largest"), F.pmod(F.xxhash64("_text"), "turns"))
+             .select("band", F.col("largest.label").alias("largest"), (F.col("n") - F.col("largest.n")).alias("others")))
+    # The same texts come first in every band, so that their pairs coincide.
+    place = F.pmod(F.xxhash64("_text"), F.lit(1 << 30)) / (1 << 30) * F.col("others")
+    turn = F.when(F.col("label") != F.col("largest"), F.floor(F.log2(1 + place / AGAINST)))
     waiting = saved(named.join(sizes, "band").select("band", "_text", turn.alias("turn")), "waiting")
     for now in range((waiting.agg(F.max("turn")).first()[0] or 0) + 1):
         rows = _labelled(waiting, groups)
