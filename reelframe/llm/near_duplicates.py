@@ -26,6 +26,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 6    # of registers; at 0.8 all bands differ once in 16,000 pairs
 REGISTERS = BANDS * ROWS
 AGAINST = 4            # texts of a band that all others are compared with in the first turn, about
+GROWTH = 16            # of their number from turn to turn
 AT_ONCE = 300_000      # shingles that are dealt to registers together
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -155,8 +156,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     signed = saved(docs.select(key, "_text", to_bands("_t").alias("bands")), "signatures")
     texts = signed.groupBy("_text").agg(F.first("bands").alias("bands"))
     found = texts.select("_text", F.explode("bands").alias("band"))
-    shared = found.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("_text").alias("least")).filter("n > 1")
-    buckets = saved(found.join(shared.select("band", "least"), "band"), "buckets")
+    shared = found.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    buckets = saved(found.join(shared, "band"), "buckets")
 
     @F.arrow_udf("array<long>")
     def to_shingles(values: pa.Array) -> pa.Array:
@@ -170,14 +171,19 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
                  .filter(F.col(key).eqNullSafe(F.col("_shown"))).dropDuplicates(["_text"])
                  .select("_text", to_shingles("_t").alias("shingles")), "shingles")
 
-    # First each text against the least one it shares any band with.
-    pairs = (buckets.groupBy("_text").agg(F.min("least").alias("b")).filter("_text <> b")
-             .select(F.col("_text").alias("a"), "b"))
+    # First each text against the centre of each of its bands: the text that
+    # shares bands most often.  Among copies of one text with different edits,
+    # that is the original or the copy nearest to it, which most others match.
+    meets = buckets.groupBy("_text").agg(F.sum("n").alias("meets"))
+    centres = (buckets.join(meets, "_text").groupBy("band")
+               .agg(F.max(F.struct("meets", "_text"))["_text"].alias("centre")))
+    pairs = (buckets.join(centres, "band").filter("_text <> centre")
+             .select(F.greatest("_text", "centre").alias("a"), F.least("_text", "centre").alias("b")).distinct())
     groups = saved(components(_verified(pairs, sets, threshold)), "groups")
     # In a band whose texts aren't all connected yet, two unconnected texts may
     # still be similar.  One of them then lies outside the band's largest
     # group, so those outside are compared with all others: a few first, which
-    # connect most copies of one text, and twice as many in each further turn.
+    # connect most copies of one text, and GROWTH times as many in each further turn.
     named = _labelled(buckets.select("band", "_text"), groups)
     sizes = (named.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"))
@@ -185,7 +191,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
              .select("band", F.col("largest.label").alias("largest"), (F.col("n") - F.col("largest.n")).alias("others")))
     # The same texts come first in every band, so that their pairs coincide.
     place = F.pmod(F.xxhash64("_text"), F.lit(1 << 30)) / (1 << 30) * F.col("others")
-    turn = F.when(F.col("label") != F.col("largest"), F.floor(F.log2(1 + place / AGAINST)))
+    turn = F.when(F.col("label") != F.col("largest"), F.floor(F.log(float(GROWTH), 1 + place / AGAINST)))
     waiting = saved(named.join(sizes, "band").select("band", "_text", turn.alias("turn")), "waiting")
     for now in range((waiting.agg(F.max("turn")).first()[0] or 0) + 1):
         rows = _labelled(waiting, groups)
