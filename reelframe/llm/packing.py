@@ -20,19 +20,19 @@ GROUP_PIECES = 16_384
 
 def cut_documents(df: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 1024,
                   key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
-    """One row per piece of at most `capacity` ids: key, start, length,
-    ids_crc32, doc_tokens, and with keep_ids the ids themselves.
+    """One row per piece of at most `capacity` ids: key, doc_tokens, start,
+    length, ids_crc32, and with keep_ids the ids themselves.
 
     A document's ids are those of its whole text and end_id after them; all
     pieces but the last are full.  A null text counts as empty, so it is one
     piece that holds end_id alone.
     """
     settings = df.sparkSession.sparkContext.broadcast(tokenizer_settings(vocabulary))
-    fields = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    fields = [("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
     fields += [("ids", pa.list_(pa.int32()))] * keep_ids
     kind = pa.list_(pa.struct(fields))
 
-    @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long"
+    @F.arrow_udf("array<struct<doc_tokens:long,start:long,length:long,ids_crc32:long"
                  + ",ids:array<int>" * keep_ids + ">>")
     def cut(texts: pa.Array) -> pa.Array:
         own, last = encoder(settings.value), end_id.to_bytes(4, "little")
@@ -42,17 +42,17 @@ def cut_documents(df: DataFrame, vocabulary: str, end_id: int = 0, capacity: int
             row = []
             for at in range(0, len(data), 4 * capacity):
                 part = data[at:at + 4 * capacity]
-                piece = {"start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+                piece = {"doc_tokens": len(data) // 4, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                 if keep_ids:
                     piece["ids"] = np.frombuffer(part, "<i4")
                 row.append(piece)
             out.append(row)
         return pa.array(out, kind)
 
-    last = F.element_at("_pieces", -1)
-    return (df.select(F.col(key), cut(F.col(text)).alias("_pieces"))
-            .select(key, (last["start"] + last["length"]).alias("doc_tokens"),
-                    F.inline("_pieces")))
+    # Otherwise the optimizer would encode each text a second time, to filter
+    # documents without pieces, of which there are none.
+    once = cut.asNondeterministic()
+    return df.select(F.col(key), once(F.col(text)).alias("_pieces")).select(key, F.inline("_pieces"))
 
 
 class Bins:
