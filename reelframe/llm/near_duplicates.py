@@ -14,19 +14,20 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.components import components
-from reelframe.llm.saved import dropped, saved
+from reelframe.llm.saved import saved
 from reelframe.llm.tokens import Memo
 
 SHINGLE = 5            # words
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6    # of registers; at 0.8 all bands differ once in 16,000 pairs
 REGISTERS = BANDS * ROWS
-AGAINST = 4            # texts of a band that all others are compared with in the first turn, about
-GROWTH = 16            # of their number from turn to turn
+BLOCK_TEXTS = 1024     # texts that one task compares with as many others, about
+BLOCK_SHINGLES = 4_000_000  # and their shingles, 32 MB
+COLUMNS = 4096         # shingles that are counted together
 AT_ONCE = 300_000      # shingles that are dealt to registers together
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -137,6 +138,96 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
         *rows.columns, F.coalesce("label", "_text").alias("label"))
 
 
+def shared_counts(own: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of own shares with each of the others."""
+    rows = np.repeat(np.arange(len(own) + len(others)), [len(s) for s in [*own, *others]])
+    _, codes, counts = np.unique(np.concatenate([*own, *others]), return_inverse=True, return_counts=True)
+    # A shingle of one text alone is shared by none.
+    common = counts > 1
+    kept = common[codes]
+    rows, codes = rows[kept], (np.cumsum(common) - 1)[codes[kept]]
+    order = np.argsort(codes, kind="stable")
+    rows, codes = rows[order], codes[order]
+    out = np.zeros((len(own), len(others)), np.float32)
+    for at in range(0, int(common.sum()), COLUMNS):
+        part = slice(*np.searchsorted(codes, [at, at + COLUMNS]))
+        held = np.zeros((len(own) + len(others), COLUMNS), np.float32)
+        held[rows[part], codes[part] - at] = 1
+        out += held[:len(own)] @ held[len(own):].T
+    return out
+
+
+def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """(row, column) of enough true cells to connect all that they connect."""
+    rows, columns, out = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool), []
+    for start in range(len(rows)):
+        going = [start] if rows[start] else []
+        rows[start] = False
+        while going:
+            row = going.pop()
+            reached = np.flatnonzero(linked[row] & columns)
+            columns[reached] = False
+            out += [(row, c) for c in reached.tolist()]
+            for c in reached.tolist():
+                more = np.flatnonzero(linked[:, c] & rows)
+                rows[more] = False
+                out += [(r, c) for r in more.tolist()]
+                going += more.tolist()
+    return out
+
+
+def _compared_in_blocks(buckets: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all similar texts of each band.
+
+    In a band whose texts aren't all connected yet, two unconnected texts may
+    still be similar.  One of them then lies outside the band's largest group,
+    so those outside are compared with all.  Both sides are dealt into blocks
+    of bounded size, and each task compares two blocks at once.  It returns no
+    more links than the blocks have texts, however many are similar.
+    """
+    named = _labelled(buckets, groups)
+    sized = named.join(sets.select("_text", F.size("shingles").alias("size")), "_text")
+    bands_ = (sized.groupBy("band", "label")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("_text")).alias("same"))
+              .groupBy("band").agg(F.max(F.struct("n", "label", "size")).alias("largest"), F.sum("n").alias("n"),
+                                   F.sum("size").alias("size"), F.bit_xor("same").alias("same"))
+              # Two texts alone have been compared already: one is the centre.
+              .filter("n > largest.n AND n > 2")
+              # Bands that hold the same texts are compared once.
+              .dropDuplicates(["n", "size", "same"]))
+
+    def blocks(n: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.expr(n) / BLOCK_TEXTS, F.expr(size) / BLOCK_SHINGLES))
+
+    bands_ = bands_.select("band", F.col("largest.label").alias("largest"), blocks("n", "size").alias("columns"),
+                           blocks("n - largest.n", "size - largest.size").alias("rows"))
+    waiting = saved(named.join(bands_, "band"), "waiting")
+
+    def dealt(mine: str, theirs: str) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64("_text", "band"), F.col(mine))
+        return place.alias(mine), F.explode(F.sequence(F.lit(0).cast("long"), F.col(theirs) - 1)).alias(theirs)
+
+    inside = waiting.filter("label <> largest").select("band", "_text", F.lit(True).alias("own"), *dealt("rows", "columns"))
+    whole = waiting.select("band", "_text", F.lit(False).alias("own"), *dealt("columns", "rows"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        own = block["own"].to_numpy()
+        texts = block["_text"].to_numpy()
+        shingles = [s.values.to_numpy() for s in block["shingles"]]
+        left, right = np.flatnonzero(own), np.flatnonzero(~own)
+        links = []
+        if len(left) and len(right):
+            sizes = np.array([len(s) for s in shingles], np.float64)
+            shared = shared_counts([shingles[i] for i in left], [shingles[i] for i in right]).astype(np.float64)
+            total = sizes[left][:, None] + sizes[right][None, :] - shared
+            links = spanning((shared > 0) & (shared / np.maximum(total, 1) >= threshold))
+        return pa.table({"a": pa.array([texts[left[r]] for r, _ in links], pa.int64()),
+                         "b": pa.array([texts[right[c]] for _, c in links], pa.int64())})
+
+    return (inside.unionByName(whole).join(sets, "_text").groupBy("band", "rows", "columns")
+            .applyInArrow(compare, "a long, b long").filter("a <> b").distinct())
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """One row per document: key, _text (a hash of its text) and class_id, the
@@ -180,30 +271,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = (buckets.join(centres, "band").filter("_text <> centre")
              .select(F.greatest("_text", "centre").alias("a"), F.least("_text", "centre").alias("b")).distinct())
     groups = saved(components(_verified(pairs, sets, threshold)), "groups")
-    # In a band whose texts aren't all connected yet, two unconnected texts may
-    # still be similar.  One of them then lies outside the band's largest
-    # group, so those outside are compared with all others: a few first, which
-    # connect most copies of one text, and GROWTH times as many in each further turn.
-    named = _labelled(buckets.select("band", "_text"), groups)
-    sizes = (named.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"))
-             .filter("n > largest.n")
-             .select("band", F.col("largest.label").alias("largest"), (F.col("n") - F.col("largest.n")).alias("others")))
-    # The same texts come first in every band, so that their pairs coincide.
-    place = F.pmod(F.xxhash64("_text"), F.lit(1 << 30)) / (1 << 30) * F.col("others")
-    turn = F.when(F.col("label") != F.col("largest"), F.floor(F.log(float(GROWTH), 1 + place / AGAINST)))
-    waiting = saved(named.join(sizes, "band").select("band", "_text", turn.alias("turn")), "waiting")
-    for now in range((waiting.agg(F.max("turn")).first()[0] or 0) + 1):
-        rows = _labelled(waiting, groups)
-        against = rows.filter(F.col("turn") == now).select("band", F.col("_text").alias("b"), F.col("label").alias("own"))
-        pairs = (rows.join(against, "band").filter("label <> own")
-                 .select(F.greatest("_text", "b").alias("a"), F.least("_text", "b").alias("b")).distinct())
-        links = saved(_verified(pairs, sets, threshold), "links")
-        if not links.isEmpty():
-            known = groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
-            joined = saved(components(links.unionByName(known)), "groups")
-            dropped(groups)
-            groups = joined
+    found = saved(_compared_in_blocks(buckets.select("band", "_text"), sets, groups, threshold), "links")
+    if not found.isEmpty():
+        known = groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
+        groups = saved(components(found.unionByName(known)), "groups")
 
     named = _labelled(signed.select(key, "_text"), groups).withColumnRenamed("label", "_group")
     least = named.groupBy("_group").agg(F.min(key).alias("class_id"))

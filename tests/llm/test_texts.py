@@ -141,6 +141,32 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_blocks_connect_all_similar_texts(spark, monkeypatch):
+    """Copies of one text, edited in different places, in blocks of two texts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 2)
+    random_ = random.Random(1)
+    base = list(range(100))
+    texts = {i: sorted({*base[random_.randrange(12):], *random_.sample(range(100, 1000), random_.randrange(12))}) for i in range(20)}
+    sets = spark.createDataFrame(list(texts.items()), "_text long, shingles array<long>")
+    buckets = spark.createDataFrame([(band, i) for band in (1, 2) for i in texts if band == 1 or i % 3], "band long, _text long")
+    none = spark.createDataFrame([], "node long, label long")
+    found = near_duplicates._compared_in_blocks(buckets, sets, none, 0.85).collect()
+
+    def groups(links):
+        own = {i: i for i in texts}
+        for a, b in links:
+            low, high = sorted((own[a], own[b]))
+            own = {i: low if g == high else g for i, g in own.items()}
+        return own
+
+    def alike(a, b):
+        return len({*texts[a]} & {*texts[b]}) / len({*texts[a]} | {*texts[b]})
+
+    assert all(alike(r.a, r.b) >= 0.85 for r in found)
+    expected = groups((a, b) for a in texts for b in texts if a < b and alike(a, b) >= 0.85)
+    assert groups((r.a, r.b) for r in found) == expected and len(set(expected.values())) > 1
+
+
 def test_toxicity_learns_from_labels(spark, empty):
     texts = [words(i, 40) + (" vilest wretch" if i % 5 == 0 else "") for i in range(600)]
     docs = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string")
