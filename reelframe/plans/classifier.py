@@ -156,10 +156,22 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession()
 
 
-def save_balanced(run: BalancedRun, base: str) -> None:
-    """Save the balanced forest and its dictionary (each replaced whole)."""
-    save_model(run.model, f"{base}/model")
-    store.save(run.dictionary, f"{base}/dictionary")
+def save_classifier(model: PipelineModel, dictionary: DataFrame, base: str) -> str:
+    """Save a model and the dictionary that codes its inputs as one version,
+    so that a reader never pairs one with another fit's."""
+    version, path = store.new_version(base)
+    model.write().save(f"{path}/model")
+    dictionary.write.parquet(f"{path}/dictionary")
+    store.commit(dictionary.sparkSession, base, version)
+    return path
+
+
+def load_classifier(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame] | None:
+    """The newest saved (model, dictionary), or None."""
+    path = store.latest(spark, base)
+    if path is None:
+        return None
+    return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/dictionary")
 
 
 def scoring_features(requests: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -540,7 +540,7 @@ def balanced_classifier_job(spark, tables_dir):
     beside it."""
     run = CF.balanced_classifier(serving(spark, tables_dir))
     base = _balanced_base(spark, tables_dir)
-    CF.save_balanced(run, base)
+    CF.save_classifier(run.model, run.dictionary, f"{base}/classifier")
     srv = serving(spark, tables_dir)
     srv = srv.select("*", *[v.alias(k) for k, v in C.tag_feature_columns().items()])
     draws = run.balanced.select(S.ID, "label")
@@ -556,14 +556,12 @@ def balanced_classifier_job(spark, tables_dir):
 
 
 def _saved_classifier(spark, tables_dir):
-    base = _balanced_base(spark, tables_dir)
-    model = CF.load_model(spark, f"{base}/model")
-    dictionary = store.load(spark, f"{base}/dictionary")
-    if model is None or dictionary is None:
+    base = f"{_balanced_base(spark, tables_dir)}/classifier"
+    found = CF.load_classifier(spark, base)
+    if found is None:
         balanced_classifier_job(spark, tables_dir)
-        model = CF.load_model(spark, f"{base}/model")
-        dictionary = store.load(spark, f"{base}/dictionary")
-    return model, dictionary
+        found = CF.load_classifier(spark, base)
+    return found
 
 
 def score_title_requests(spark, tables_dir):

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from reelframe import schema as S
 from reelframe.functions import list_literal
+from reelframe.sources import store
 
 # Whole-field texts that stand for a missing value in a delivered CSV.
 NA_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL",
@@ -62,6 +63,15 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = S.RA
     return rows, rejected
 
 
+def receive_catalog_csv(spark: SparkSession, path: str, quarantine: str,
+                        schema: T.StructType = S.RAW_SCHEMA) -> DataFrame:
+    """The parsed rows of a CSV delivery; the raw text of records that don't
+    fit the schema is saved as the table at quarantine, to be mended."""
+    rows, rejected = read_catalog_csv(spark, path, schema)
+    store.save(rejected, quarantine)
+    return rows
+
+
 def write_catalog_csv(df: DataFrame, path: str) -> None:
     """Write a catalog as a headed CSV delivery: every field quoted, inner
     quotes doubled, surrounding whitespace kept.  Arrays are written as

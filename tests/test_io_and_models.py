@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelframe import schema as S
 from reelframe.operators import classify as M
@@ -15,7 +16,7 @@ from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
 from reelframe.plans import classifier as CF
 from reelframe.sources import store
-from reelframe.sources.csv import read_catalog_csv
+from reelframe.sources.csv import read_catalog_csv, receive_catalog_csv
 from reelframe.streaming import catalog_stream as ST
 from tests.test_semantics import raw_rows
 
@@ -115,6 +116,25 @@ def test_forest_beats_majority_and_reloads(spark, scratch):
     CF.save_model(model, base)
     again = M.predict(CF.load_model(spark, base), df, "forest")
     assert sorted(map(tuple, preds.collect())) == sorted(map(tuple, again.collect()))
+    dictionary = spark.createDataFrame([("rating", "TV-MA", 1)], "feature string, value string, code int")
+    base = os.path.join(scratch, "classifier")
+    assert CF.load_classifier(spark, base) is None
+    CF.save_classifier(model, dictionary, base)
+    again, codes = CF.load_classifier(spark, base)
+    assert sorted(map(tuple, preds.collect())) == sorted(map(tuple, M.predict(again, df, "forest").collect()))
+    assert codes.collect() == dictionary.collect()
     importance = M.feature_importance(model, ["x1", "x2"], leaky=("x2",)).collect()
     assert sum(r.importance for r in importance) == pytest.approx(1.0)
     assert {r.feature: r.leaky for r in importance} == {"x1": False, "x2": True}
+
+
+def test_rejected_records_are_saved(spark, scratch):
+    # Made up for the test: the second record has letters where a number belongs.
+    schema = "row_id long, title string"
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "delivery.csv"), "w") as f:
+        f.write('"row_id","title"\n"1","First"\n"two","Second"\n"3","Third"\n')
+    quarantine = os.path.join(scratch, "rejected")
+    rows = receive_catalog_csv(spark, os.path.join(scratch, "in"), quarantine, StructType.fromDDL(schema))
+    assert [tuple(r) for r in rows.orderBy("row_id").collect()] == [(1, "First"), (3, "Third")]
+    assert ["Second" in r[1] for r in store.load(spark, quarantine).collect()] == [True]
