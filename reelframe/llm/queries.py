@@ -69,6 +69,6 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten documents that best match every fiftieth document's key terms."""
+    """The ten documents that best match the whole text of every fiftieth document."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return search.search(documents, documents.filter("doc_id % 50 = 0"))

@@ -1,92 +1,96 @@
-"""Exact top-k search by BM25 over a sharded inverted index.
+"""Exact top-k search by BM25 over documents dealt into shards.
 
-Each shard answers every query by block-max WAND: terms are walked in
-document order, and documents are skipped while the best that their terms,
-or the blocks they lie in, could add can't reach the k-th score so far.
-Scores use statistics of all documents, so the shards' lists merge exactly.
+Each shard scores all its documents for every query in single precision: the
+most frequent terms by a matrix product, all others from their postings.
+Documents whose score, with the largest possible rounding error, can't reach
+the k-th are left out; the others are scored exactly.  Scores use statistics
+of all documents, so the shards' lists merge exactly.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 import re
-from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.saved import saved
 from reelframe.llm.tokens import Memo
-from reelframe.operators.ranking import broadcast_if_small
 
 K1, B = 1.2, 0.75
-BLOCK = 64              # postings that share one upper bound
 SHARD_ROWS = 32_768     # documents of a shard, about
-QUERY_TERMS = 8         # a text asks for its most telling terms
+FREQUENT = 512          # terms of a shard that are scored by a matrix product
+TOGETHER = 64           # queries that are scored together
 _WORD = re.compile(r"\w+")
 
 
-class Postings:
-    """One term's documents in ascending order, with what each would add."""
-
-    __slots__ = ("docs", "adds", "most", "blocks", "at")
-
-    def __init__(self, docs: np.ndarray, adds: np.ndarray):
-        self.docs, self.adds = docs.tolist(), adds.tolist()
-        self.blocks = np.maximum.reduceat(adds, np.arange(0, len(adds), BLOCK)).tolist()
-        self.most, self.at = max(self.blocks), 0
-
-    def seek(self, doc: int) -> None:
-        self.at = bisect_left(self.docs, doc, self.at)
-
-
-def top_documents(terms: list[tuple[Postings, float]], k: int) -> list[tuple[float, int]]:
-    """The k best (score, document), best first; of equal scores the lower
-    document wins.  Each term counts as often as its weight says."""
-    for p, _ in terms:
-        p.at = 0
-    best: list[tuple[float, int]] = []  # heap of (score, -document)
-    while True:
-        terms = sorted((t for t in terms if t[0].at < len(t[0].docs)), key=lambda t: t[0].docs[t[0].at])
-        # Bounds are rounded up, so that another order of adding can't lose a document.
-        needed = best[0][0] * (1 - 1e-12) if len(best) == k else -1.0
-        bound, pivot = 0.0, None
-        for i, (p, w) in enumerate(terms):
-            bound += p.most * w
-            if bound > needed:
-                pivot = i
-                break
-        if pivot is None:
-            return [(s, -d) for s, d in sorted(best, reverse=True)]
-        doc = terms[pivot][0].docs[terms[pivot][0].at]
-        while pivot + 1 < len(terms) and terms[pivot + 1][0].docs[terms[pivot + 1][0].at] == doc:
-            pivot += 1
-        ahead = terms[:pivot + 1]
-        bound, end = 0.0, terms[pivot + 1][0].docs[terms[pivot + 1][0].at] if pivot + 1 < len(terms) else 1 << 62
-        for p, w in ahead:
-            p.seek(doc)
-            if p.at < len(p.docs):
-                block = p.at // BLOCK
-                bound += p.blocks[block] * w
-                end = min(end, p.docs[min(len(p.docs), (block + 1) * BLOCK) - 1] + 1)
-        if bound <= needed:
-            for p, _ in ahead:  # nothing before the first of these blocks' ends can do better
-                p.seek(max(end, doc + 1))
-            continue
-        score = 0.0
-        for p, w in ahead:
-            if p.at < len(p.docs) and p.docs[p.at] == doc:
-                score += p.adds[p.at] * w
-                p.at += 1
-        if len(best) < k:
-            heapq.heappush(best, (score, -doc))
-        elif (score, -doc) > best[0]:
-            heapq.heapreplace(best, (score, -doc))
+class Shard:
+    """Documents in ascending order, with what each of their terms would add.
+
+    texts are hashes of the documents' texts, sizes their numbers of distinct
+    terms; terms and counts hold those of all documents, end to end.
+    """
+
+    def __init__(self, texts: np.ndarray, n_words: np.ndarray, sizes: np.ndarray, terms: np.ndarray,
+                 counts: np.ndarray, mean: float):
+        self.texts, self.ends = texts, np.cumsum(sizes)
+        self.terms, codes = np.unique(terms, return_inverse=True)
+        self.codes = codes.astype(np.int32)
+        docs = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.adds = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * n_words / mean))[docs])
+        order = np.argsort(self.codes, kind="stable")
+        self.docs, self.rough = docs[order], self.adds[order].astype(np.float32)
+        found = np.bincount(self.codes, minlength=len(self.terms))
+        self.bounds = np.append(0, np.cumsum(found))
+        frequent = np.argsort(-found, kind="stable")[:FREQUENT]
+        self.row = np.full(len(self.terms), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(sizes)), np.float32)
+        for row, code in enumerate(frequent.tolist()):
+            own = slice(self.bounds[code], self.bounds[code + 1])
+            self.matrix[row, self.docs[own]] = self.rough[own]
+        self.weights = np.zeros(len(self.terms))
+
+    def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
+        """The k best (document, score) for each query's terms and weights,
+        best first; of equal scores the lower document wins."""
+        asked, frequent = [], np.zeros((len(queries), len(self.matrix)), np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            held = self.terms[at] == terms
+            codes, weights = at[held], weights[held]
+            asked.append((codes, weights))
+            rows = self.row[codes]
+            frequent[i, rows[rows >= 0]] = weights[rows >= 0]
+        return [self._exact(codes, weights, rough, k) for (codes, weights), rough in zip(asked, frequent @ self.matrix)]
+
+    def _exact(self, codes: np.ndarray, weights: np.ndarray, rough: np.ndarray, k: int) -> list[tuple[int, float]]:
+        rare = self.row[codes] < 0
+        lists = [slice(a, b) for a, b in zip(self.bounds[codes[rare]].tolist(), self.bounds[codes[rare] + 1].tolist())]
+        if lists:
+            adds = np.concatenate([self.rough[own] for own in lists])
+            adds = adds * np.repeat(weights[rare], [own.stop - own.start for own in lists])
+            rough = rough + np.bincount(np.concatenate([self.docs[own] for own in lists]), adds, len(rough))
+        # Each sum is off by less than a 2**-23rd part per term.
+        needed = np.partition(rough, -k)[-k] * (1 - (len(codes) + 8) * 2.0 ** -21) if len(rough) > k else 0.0
+        able = np.flatnonzero((rough >= needed) & (rough > 0))
+        _, first, same = np.unique(self.texts[able], return_index=True, return_inverse=True)
+        self.weights[codes] = weights
+        scores = []
+        for doc in able[first].tolist():
+            own = slice(self.ends[doc - 1] if doc else 0, self.ends[doc])
+            # Correctly rounded, so that the order of terms can't set equal documents apart.
+            scores.append(math.fsum((self.adds[own] * self.weights[self.codes[own]]).tolist()))
+        self.weights[codes] = 0
+        scores = np.array(scores)[same] if scores else np.empty(0)
+        order = np.lexsort((able, -scores))[:k]
+        return list(zip(able[order].tolist(), scores[order].tolist()))
 
 
 def counted_terms(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -114,14 +118,15 @@ def counted_terms(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def search(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text",
-           query_terms: int = QUERY_TERMS) -> DataFrame:
+           query_terms: int | None = None) -> DataFrame:
     """The k documents that best match each query: query_id, rank, key, score.
 
-    queries has the same key and text columns.  A query asks for the terms
-    of its whole text with the highest count times inverse document
-    frequency, ties by term hash.  Equal scores rank by key.  Rows with a null
-    key count in the statistics, but neither ask nor match; equal rows match
-    once; queries without words have no result.
+    queries has the same key and text columns.  A query asks for every
+    distinct term of its text; with query_terms, only for so many with the
+    highest count times inverse document frequency, ties by term hash.  Equal
+    scores rank by key.  Rows with a null key count in the statistics, but
+    neither ask nor match; equal rows match once; queries without words have
+    no result.
     """
     docs = counted_terms(df, key, text)
     n, words = docs.agg(F.count(F.lit(1)), F.sum("n_words")).first()
@@ -130,46 +135,52 @@ def search(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id",
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
 
     asked = (counted_terms(queries.filter(F.col(key).isNotNull()).dropDuplicates([key]), key, text)
-             .select(F.col(key).alias("query_id"), F.inline("_terms")))
-    telling = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") * F.col("idf")), "term")
-    asked = saved(asked.join(frequency, "term").withColumn("idf", idf)
-                  .withColumn("_n", F.row_number().over(telling)).filter(F.col("_n") <= query_terms)
-                  .select("query_id", "term", "idf"), "queries")
-
-    # Only postings that some query asks for are kept.
-    vocabulary = broadcast_if_small(asked.select("term").distinct())
+             .select(key, F.inline("_terms")).join(frequency, "term").withColumn("idf", idf))
+    if query_terms is not None:
+        telling = Window.partitionBy(key).orderBy(F.desc(F.col("tf") * F.col("idf")), "term")
+        asked = asked.withColumn("_n", F.row_number().over(telling)).filter(F.col("_n") <= query_terms)
+    asked = saved(asked.groupBy(key).agg(F.collect_list(F.struct("term", "idf")).alias("_asked")), "queries")
+
+    # Each shard has its documents in key order, then all queries.
     shards = max(1, -(-n // SHARD_ROWS))
-    adds = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("n_words") / mean))
-    postings = (docs.filter(F.col(key).isNotNull())
-                .select(F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard"), key, "_text", "n_words", F.inline("_terms"))
-                .join(vocabulary, "term").select("shard", "term", key, "_text", adds.alias("adds")).distinct())
-    everywhere = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), "*")
-
-    def answer(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(own) and len(wanted):
-            own = own.sort_values([key, "_text"], kind="stable")
-            rows = own[[key, "_text"]].drop_duplicates()
-            own["doc"] = own.groupby([key, "_text"], sort=True).ngroup()
-            own = own.sort_values(["term", "doc"])
-            terms, starts = np.unique(own["term"].to_numpy(), return_index=True)
-            ends = np.append(starts[1:], len(own))
-            place = {t: (a, b) for t, a, b in zip(terms.tolist(), starts.tolist(), ends.tolist())}
-            docs_, adds_, keys = own["doc"].to_numpy(), own["adds"].to_numpy(), rows[key].to_numpy()
-            lists: dict[int, Postings] = {}
-            for query, part in wanted.groupby("query_id"):
-                found = []
-                for t, w in zip(part["term"].tolist(), part["idf"].tolist()):
-                    if t in place:
-                        if t not in lists:
-                            lists[t] = Postings(docs_[slice(*place[t])], adds_[slice(*place[t])])
-                        found.append((lists[t], w))
-                out += [(query, keys[d], s) for s, d in top_documents(found, k)]
-        return pd.DataFrame(out, columns=["query_id", key, "score"])
+    rows = (docs.filter(F.col(key).isNotNull()).withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
+            .unionByName(asked.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), allowMissingColumns=True)
+            .repartitionById(shards, F.col("_shard")).select(key, "_text", "n_words", "_terms", "_asked")
+            .sortWithinPartitions(F.col("_asked").isNotNull(), key, "_text"))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, parts, last, shard = [], [], None, None
+        for batch in batches:
+            held = batch.filter(batch["_asked"].is_null())
+            if len(held):
+                own, texts = held[key].to_numpy(zero_copy_only=False), held["_text"].to_numpy()
+                new = np.append((own[0], texts[0]) != last, (own[1:] != own[:-1]) | (texts[1:] != texts[:-1]))
+                last = own[-1], texts[-1]
+                held = held.filter(pa.array(new))
+                terms = held["_terms"].flatten()
+                keys.append(held[key])
+                parts.append((held["_text"].to_numpy(), held["n_words"].to_numpy(), held["_terms"].value_lengths().to_numpy(),
+                              terms.field("term").to_numpy(), terms.field("tf").to_numpy()))
+            wanted = batch.filter(batch["_asked"].is_valid())
+            if not len(wanted) or not keys:
+                continue
+            if shard is None:
+                keys = pa.chunked_array(keys)
+                shard = Shard(*map(np.concatenate, zip(*parts)), mean)
+                parts.clear()
+            if not len(shard.terms):
+                return
+            for at in range(0, len(wanted), TOGETHER):
+                some = wanted.slice(at, TOGETHER)
+                found = shard.best([(q.values.field("term").to_numpy(), q.values.field("idf").to_numpy())
+                                    for q in some["_asked"]], k)
+                yield pa.RecordBatch.from_arrays(
+                    [some[key].take(pa.array([i for i, own in enumerate(found) for _ in own], pa.int64())),
+                     keys.take(pa.array([d for own in found for d, _ in own], pa.int64())).combine_chunks(),
+                     pa.array([s for own in found for _, s in own], pa.float64())], names=["query_id", key, "score"])
 
     kind = df.schema[key].dataType.simpleString()
-    found = (postings.groupBy("shard").cogroup(everywhere.groupBy("shard"))
-             .applyInPandas(answer, f"query_id {kind}, `{key}` {kind}, score double"))
+    found = rows.mapInArrow(answer, f"query_id {kind}, `{key}` {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", key, "score"))

@@ -226,3 +226,24 @@ def test_search_equals_brute_force(spark, odd, empty):
         assert got == pytest.approx([-s for s in scores[:5] if s])
     assert {r.query_id for r in search.search(odd, odd).collect()} >= {3, 4, 5, 6, 8, 9}
     assert search.search(empty, empty).count() == 0
+
+
+def test_search_asks_for_every_term(spark, monkeypatch):
+    """Words that one text alone has don't displace those it shares with others."""
+    monkeypatch.setattr(search, "SHARD_ROWS", 50)
+    monkeypatch.setattr(search, "FREQUENT", 20)
+    chosen = random.Random(5)
+    texts = [" ".join([*chosen.choices([f"w{i}" for i in range(80)], k=30), *(f"own{i}x{j}" for j in range(12))]) for i in range(200)]
+    texts[150:170] = [texts[0]] * 20
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")
+    rows = search.search(docs, docs.filter("doc_id % 20 = 0"), k=10).collect()
+    counts = [Counter(t.split()) for t in [*texts, texts[3]]]
+    df, mean = Counter(w for c in counts for w in c), sum(c.total() for c in counts) / len(counts)
+    idf = {w: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
+    for q in range(0, 200, 20):
+        scores = [math.fsum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in counts[q] if w in c)
+                  for c in counts[:200]]
+        best = sorted(range(200), key=lambda d: (-round(scores[d], 9), d))[:10]
+        got = sorted((r for r in rows if r.query_id == q), key=lambda r: r["rank"])
+        assert [r.doc_id for r in got] == best
+        assert [r.score for r in got] == pytest.approx([scores[d] for d in best])
