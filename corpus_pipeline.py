@@ -7,7 +7,7 @@ each remaining document lies in the training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm import near_duplicates, packing, repeated_passages, toxicity
@@ -23,13 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the least id."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("_text").alias("_text"))
-    marked = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = marked["_text"] == kept["_text"]
-    key = (marked["doc_id"] == kept["class_id"]) | (marked["doc_id"].isNull() & kept["class_id"].isNull())
-    return marked.join(kept.hint("shuffle_hash"), same & key, "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: that with the least id,
+    then text hash.  A document without an id stays only where none has one."""
+    # Ids can be missing, so they are compared as two columns that can't.
+    key = [F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"), "_text"]
+    kept = (near_duplicates.near_duplicates(docs).select("_group", *key)
+            .groupBy("_group").agg(F.min(F.struct("_none", "_id", "_text")).alias("_kept")).select("_kept.*"))
+    marked = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).select(*docs.columns, *key)
+    # Rows can repeat both id and text.
+    equal = Window.partitionBy("_none", "_id", "_text").orderBy(F.xxhash64(*docs.columns))
+    return (marked.join(kept.hint("shuffle_hash"), ["_none", "_id", "_text"], "left_semi")
+            .withColumn("_n", F.row_number().over(equal)).filter("_n = 1").select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

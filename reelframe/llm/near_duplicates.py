@@ -230,13 +230,15 @@ def _compared_in_blocks(buckets: DataFrame, sets: DataFrame, groups: DataFrame,
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
-    """One row per document: key, _text (a hash of its text) and class_id, the
-    least key of its group, where documents alone are their own group.
+    """One row per document: key, _text (a hash of its text), _group (the label
+    of its group, where documents alone are their own group) and class_id, the
+    group's least key.
 
     Texts belong together if their similarity is at least the threshold, or
     if other texts connect them so.  Equal texts, also null and empty ones,
     always do, and are compared with others once.  Groups without any key
-    have a null class_id.
+    have a null class_id, and where keys repeat, groups can share one; labels
+    are never shared.
     """
     @F.arrow_udf("array<long>")
     def to_bands(texts: pa.Array) -> pa.Array:
@@ -278,4 +280,4 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     named = _labelled(signed.select(key, "_text"), groups).withColumnRenamed("label", "_group")
     least = named.groupBy("_group").agg(F.min(key).alias("class_id"))
-    return named.join(least, "_group").select(key, "_text", "class_id")
+    return named.join(least, "_group").select(key, "_text", "_group", "class_id")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelframe.llm import (
     byte_bpe, fingerprints, near_duplicates, packing, page_text, preferences, repeated_passages, search,
     token_counts, toxicity)
@@ -141,6 +142,17 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Missing and repeated ids don't make documents duplicates; repeated rows are."""
+    texts = [words(i, 60) for i in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[4]), (6, texts[4]),
+            (7, texts[4] + " more"), (None, texts[5]), (9, texts[5]), (8, texts[5]), (10, texts[6]), (11, None), (12, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    expected = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[4]), (8, texts[5]), (10, texts[6]), (11, None)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
+
+
 def test_blocks_connect_all_similar_texts(spark, monkeypatch):
     """Copies of one text, edited in different places, in blocks of two texts."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 2)
