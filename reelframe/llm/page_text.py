@@ -16,6 +16,7 @@ BLOCKS = frozenset("address article aside blockquote body center dd details div
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre "
                    "section summary table ul".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # A start tag closes an open element named here, up to the container named.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,6 +63,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD and tag not in ("html", "head"):
+            self.close_to({"head"}, SCOPES)
         if tag in ("html", "body"):
             return
         if tag in CLOSES:
@@ -97,6 +100,8 @@ class TreeBuilder(HTMLParser):
             for names, rule in _CLASS_RULE.findall(data):
                 if _NOT_SHOWN.search(rule):
                     self.unseen_classes.update(re.findall(r"(?:^|,)\s*\.([\w-]+)\s*(?=,|$)", names))
+        elif self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[min(len(self.open), DEPTH) - 1].children.append(data)
 
 

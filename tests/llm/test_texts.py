@@ -198,6 +198,9 @@ def test_toxicity_learns_from_labels(spark, empty):
     ("<style>.x{display:none}</style><b class=x>no</b><i hidden>no</i>yes<script>'</p>'</script>", "yes"),
     ("<pre> a\n   b</pre>", " a\n   b"),
     ("<div>" * 3000 + "deep", "deep"),
+    ("<html><head><title>no</title>\n<body>one <b>two</b>", "one two"),
+    ("<head><meta charset=utf-8><title>no</title> <b>one</b> two", "one two"),
+    ("<head><style>b{}</style>one <i>two</i>", "one two"),
 ])
 def test_page_text(html, text):
     assert page_text.visible_text(html) == text
