@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Generator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,7 +33,6 @@ CLOSES = {
     "optgroup": ({"optgroup", "option"}, {"select"}),
 }
 SCOPES = frozenset("table td th li caption button".split())
-DEPTH = 120  # elements nested deeper become children of the one at this depth
 _SPACE = re.compile("[ \t\n\r\f]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _CLASS_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
@@ -82,7 +82,7 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, not hidden, int(begin) if re.fullmatch(r"-?[0-9]{1,9}", begin) else 1)
         if tag == "input" and (own.get("type") or "").lower() in ("submit", "button", "reset"):
             element.children.append(own.get("value") or "")
-        self.open[min(len(self.open), DEPTH) - 1].children.append(element)
+        self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
 
@@ -102,7 +102,7 @@ class TreeBuilder(HTMLParser):
                     self.unseen_classes.update(re.findall(r"(?:^|,)\s*\.([\w-]+)\s*(?=,|$)", names))
         elif self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.open.pop()
-        self.open[min(len(self.open), DEPTH) - 1].children.append(data)
+        self.open[-1].children.append(data)
 
 
 class Flow:
@@ -129,7 +129,23 @@ class Flow:
             self.gap = 0
 
 
-def lay_out(element: Element, flow: Flow, kept_space: bool = False) -> None:
+def finished(step: Generator) -> list[str]:
+    """What a layout step returns.  Steps yield the steps whose results they
+    need; those wait on a list, so that pages can nest to any depth."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            inner = waiting[-1].send(result)
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+        else:
+            waiting.append(inner)
+            result = None
+    return result
+
+
+def lay_out(element: Element, flow: Flow, kept_space: bool = False) -> Generator:
     """Add an element's visible text to the flow."""
     for child in element.children:
         if isinstance(child, str):
@@ -151,20 +167,20 @@ def lay_out(element: Element, flow: Flow, kept_space: bool = False) -> None:
             else:
                 flow.gap = max(flow.gap, 1)
         elif tag not in BLOCKS:
-            lay_out(child, flow, kept_space)
+            yield lay_out(child, flow, kept_space)
         else:
             flow.space(tag in SPACED)
             if tag == "table":
-                flow.put(table_lines(child))
+                flow.put((yield table_lines(child)))
             elif tag in ("ul", "ol"):
-                flow.put(list_lines(child))
+                flow.put((yield list_lines(child)))
             elif tag == "pre":
                 inner = Flow()
-                lay_out(child, inner, True)
+                yield lay_out(child, inner, True)
                 inner.put(["".join(inner.inline)] if inner.inline else [])
                 flow.put(trimmed(inner.lines))
             else:
-                lay_out(child, flow, kept_space)
+                yield lay_out(child, flow, kept_space)
             flow.space(tag in SPACED)
 
 
@@ -174,33 +190,33 @@ def trimmed(lines: list[str]) -> list[str]:
     return [line.rstrip() for line in lines[full[0]:full[-1] + 1]] if full else []
 
 
-def inner_lines(element: Element) -> list[str]:
+def inner_lines(element: Element) -> Generator:
     flow = Flow()
-    lay_out(element, flow)
+    yield lay_out(element, flow)
     flow.end_line()
     return flow.lines
 
 
-def list_lines(element: Element) -> list[str]:
+def list_lines(element: Element) -> Generator:
     """List items behind a dash or their number, inner lines indented."""
     lines, number = [], element.start
     loose = Element("li")
     for child in [*element.children, None]:
         if isinstance(child, Element) and child.tag == "li" or child is None:
-            lines += inner_lines(loose)
+            lines += yield inner_lines(loose)
             loose = Element("li")
             if child is None or not child.seen:
                 continue
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            for i, line in enumerate(inner_lines(child)):
+            for i, line in enumerate((yield inner_lines(child))):
                 lines.append((" " * len(mark) if i else mark) + line if line else "")
         else:
             loose.children.append(child)
     return lines
 
 
-def table_lines(table: Element) -> list[str]:
+def table_lines(table: Element) -> Generator:
     """Rows of cells in columns that line up; text outside cells comes first."""
     rows, loose, waiting = [], Element("caption"), [*reversed(table.children)]
     while waiting:
@@ -210,14 +226,16 @@ def table_lines(table: Element) -> list[str]:
         elif node.seen and node.tag == "tr":
             cells = [c for c in node.children if isinstance(c, Element) and c.tag in ("td", "th")]
             loose.children += [c for c in node.children if c not in cells]
-            rows.append([" ".join(filter(None, inner_lines(c))) if c.seen else "" for c in cells])
+            rows.append([])
+            for cell in cells:
+                rows[-1].append(" ".join(filter(None, (yield inner_lines(cell)))) if cell.seen else "")
         elif node.seen:
             waiting += reversed(node.children)
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
         widths[:len(row)] = map(max, widths, map(len, row))
-    return inner_lines(loose) + [line for row in rows if (line := "  ".join(
+    return (yield inner_lines(loose)) + [line for row in rows if (line := "  ".join(
         cell.ljust(width) for cell, width in zip(row, widths)).rstrip())]
 
 
@@ -226,7 +244,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(inner_lines(builder.root))
+    return "\n".join(finished(inner_lines(builder.root)))
 
 
 def extract_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

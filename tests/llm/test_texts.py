@@ -198,6 +198,8 @@ def test_toxicity_learns_from_labels(spark, empty):
     ("<style>.x{display:none}</style><b class=x>no</b><i hidden>no</i>yes<script>'</p>'</script>", "yes"),
     ("<pre> a\n   b</pre>", " a\n   b"),
     ("<div>" * 3000 + "deep", "deep"),
+    ("<div>" * 3000 + "<script>no</script><i hidden>no<b>no</b></i>yes<ul><li>a<li>b</ul>", "yes\n\n- a\n- b"),
+    ("<span>" * 3000 + "<table><tr><td>a<td>b<tr><td>c<td>d</table>", "a  b\nc  d"),
     ("<html><head><title>no</title>\n<body>one <b>two</b>", "one two"),
     ("<head><meta charset=utf-8><title>no</title> <b>one</b> two", "one two"),
     ("<head><style>b{}</style>one <i>two</i>", "one two"),
