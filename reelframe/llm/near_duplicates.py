@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents, found with ProbMinHash.
 
-Shingles of five words, weighted by how often they occur, arrive at random
-times, heavier ones sooner; each arrival falls into one of REGISTERS, which
-keeps its first.  Two texts share a register's shingle as often as their
-probability Jaccard similarity says.  Registers are joined into bands; texts
-that share a band are compared shingle by shingle.
+Distinct shingles of five words arrive at random times; each arrival falls
+into one of REGISTERS, which keeps its first.  All weigh the same, so two
+texts share a register's shingle as often as their Jaccard similarity says.
+Registers are joined into bands; texts that share a band are compared shingle
+by shingle.
 """
 
 from __future__ import annotations
@@ -93,14 +93,14 @@ def signatures(shingles: list[np.ndarray], weights: list[np.ndarray]) -> np.ndar
 def bands(values: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """The hash of each band of each text; none for a text without words.
 
-    The weight of a shingle grows with the logarithm of its count, so that a
-    line repeated more often in one copy doesn't set two texts apart.
+    A shingle weighs the same however often it occurs, as in the similarity
+    that links texts; a block that one copy repeats doesn't set them apart.
     """
     out = [np.empty(0, np.int64)] * len(values)
     group, size = [], 0
     for i, (shingles, _) in enumerate([*values, (np.empty(AT_ONCE), None)]):
         if group and size + len(shingles) > AT_ONCE:
-            kept = signatures([values[j][0] for j in group], [1 + np.log(values[j][1]) for j in group])
+            kept = signatures([values[j][0] for j in group], [np.ones(len(values[j][0])) for j in group])
             h = np.zeros((len(group), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 h = _mixed(h * _ODD + kept[:, row::ROWS])

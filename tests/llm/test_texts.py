@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,6 +143,17 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_repeated_blocks_do_not_hide_near_duplicates():
+    """Pairs at a similarity of 0.85; one text repeats a fifth of its shingles a hundred times."""
+    random_ = np.random.default_rng(1)
+    values = []
+    for _ in range(100):
+        shingles = random_.integers(0, 2 ** 63, 200).astype(np.uint64)
+        values += [(shingles, np.repeat([100, 1], [40, 160])), (shingles[:170], np.ones(170, np.int64))]
+    found = near_duplicates.bands(values)
+    assert all((a == b).any() for a, b in zip(found[::2], found[1::2]))
+
+
 def test_one_document_of_each_group_stays(spark):
     """Missing and repeated ids don't make documents duplicates; repeated rows are."""
     texts = [words(i, 60) for i in range(7)]
