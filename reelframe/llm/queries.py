@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm import (
-    byte_bpe, fingerprints, near_duplicates, packing, page_text, repeated_passages, search,
-    token_counts, toxicity)
+    byte_bpe, fingerprints, near_duplicates, packing, page_text, phrases, piece_bpe, repeated_passages,
+    search, token_counts, toxicity)
 from reelframe.llm.tokens import vocabulary_path
 
 
@@ -72,3 +72,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that best match the whole text of every fiftieth document."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return search.search(documents, documents.filter("doc_id % 50 = 0"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document with the SentencePiece model."""
+    return piece_bpe.round_trip(table(spark, tables_dir, "documents"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
