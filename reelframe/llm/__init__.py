@@ -1,6 +1,7 @@
 """Operators that prepare text for training language models.
 
 Tokenising, counting and packing texts, fingerprints and repeats, near
-duplicates, toxicity scores, page text, preference pairs and ranked search.
+duplicates, toxicity scores, page text, preference pairs, ranked search,
+collocations and clusters of vectors.
 Each module is one operator; `queries` applies them to whole table folders.
 """

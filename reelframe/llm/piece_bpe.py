@@ -170,7 +170,7 @@ class PieceVocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding added.  Bytes that
-        are no UTF-8 become U+FFFD one by one."""
+        are no UTF-8 become U+FFFD one by one; begin and end ids have no text."""
         data = b"".join(map(self.data.__getitem__, ids))
         first = next((i for i in ids if self.data[i]), 0)
         return data[(self.texts[first] or "").startswith(SPACE):].decode("utf-8", "each_byte")

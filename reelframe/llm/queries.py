@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm import (
-    byte_bpe, fingerprints, near_duplicates, packing, page_text, phrases, piece_bpe, repeated_passages,
+    byte_bpe, centroids, fingerprints, near_duplicates, packing, page_text, phrases, piece_bpe, repeated_passages,
     search, token_counts, toxicity)
 from reelframe.llm.tokens import vocabulary_path
 
@@ -82,3 +82,8 @@ def piece_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding."""
+    return centroids.cluster(table(spark, tables_dir, "embeddings"))
