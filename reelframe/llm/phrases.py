@@ -1,13 +1,15 @@
 """Find words that stand together more often than their own counts suggest.
 
 Texts are dealt into shards of one language.  Each shard is indexed over word
-numbers, so that all phrases up to a length are enumerated with their counts
-by extending shorter ones to the left or right; the shards' counts are summed.
+numbers, so that its phrases are enumerated with their counts by extending
+shorter ones to the left or right; the shards' counts are summed.  Phrases of
+one length are counted before the next, since what is rare everywhere needs
+no longer phrases.
 """
 
 from __future__ import annotations
 
-import re
+import functools
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,15 +17,17 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.llm.saved import saved, shuffle_partitions
+from reelframe.llm.saved import dropped, saved, shuffle_partitions
 
 LEAST = 10             # occurrences of a phrase
 SHARD_WORDS = 1_000_000
-_TOKEN = re.compile(rb"[.,;:!?\x0a-\x0d]|[^ \t.,;:!?\x0a-\x0d]+")  # ends of pieces, and words
-_ENDS = [b".", b",", b";", b":", b"!", b"?", b"\n", b"\x0b", b"\x0c", b"\r"]
+FILTER_BITS = 28  # 2 ** 28 bits are 32 MB, whatever the number of phrases
+_END = b"\xff"    # stands for the end of a piece; no text has this byte
+_ENDS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d", _END * 10)
 
 
 @dataclass
@@ -102,7 +106,7 @@ def shards(df: DataFrame, text: str, lang: str, size: int = SHARD_WORDS) -> Data
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def begin() -> tuple[defaultdict, list]:
             codes = defaultdict(count(1).__next__)
-            codes.update(dict.fromkeys(_ENDS, 0))
+            codes[_END] = 0
             return codes, []
 
         def shard(name: str) -> pa.RecordBatch:
@@ -122,7 +126,7 @@ def shards(df: DataFrame, text: str, lang: str, size: int = SHARD_WORDS) -> Data
                 if name not in held:
                     held[name], filled[name] = begin(), 0
                 codes, texts = held[name]
-                found = _TOKEN.findall(value.as_py().encode().lower())
+                found = value.as_py().encode().lower().translate(_ENDS).replace(_END, b" \xff ").split()
                 texts.append(np.fromiter(map(codes.__getitem__, found), np.int32, len(found)))
                 texts.append(np.zeros(1, np.int32))
                 filled[name] += len(found)
@@ -135,49 +139,111 @@ def shards(df: DataFrame, text: str, lang: str, size: int = SHARD_WORDS) -> Data
             .mapInArrow(fill, "lang string, words array<string>, counts array<int>, codes array<int>"))
 
 
-def counted_phrases(df: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3,
-                    least: int = LEAST) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Words and phrases that occur often enough, each once per language.
-
-    The first table has lang, word, number (unique over all languages) and n;
-    the second w0, w1, ... (numbers, null after the last word) and n, for all
-    phrases of 2 to `longest` words; the third lang and n, of all its words.
-    """
-    spark = df.sparkSession
-    dealt = saved(shards(df, text, lang).withColumn("shard", F.monotonically_increasing_id()), "shards")
+def numbered(dealt: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """The words that occur often enough (lang, word, n, and a number that is
+    unique over all languages), and the shards' texts in these numbers, with
+    0 between pieces and for all other words."""
     words = dealt.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select(
         "shard", "lang", (F.col("code") + 1).alias("code"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     # The row within its task times the number of tasks, plus the task: unique, and small.
-    parts, place = shuffle_partitions(spark), F.monotonically_increasing_id()
-    number = place.bitwiseAND((1 << 33) - 1) * parts + F.shiftright(place, 33) + 1
+    parts, place = shuffle_partitions(dealt.sparkSession), F.monotonically_increasing_id()
+    number = (place.bitwiseAND((1 << 33) - 1) * parts + F.shiftright(place, 33) + 1).cast("int")
     vocabulary = saved(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
                        .withColumn("number", number), "words")
 
-    numbered = (words.join(vocabulary.select("lang", "word", "number"), ["lang", "word"])
-                .groupBy("shard").agg(F.collect_list("code").alias("code"), F.collect_list("number").alias("number")))
-    columns = [f"w{i}" for i in range(longest)]
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*(batch[c] for c in ("codes", "code", "number"))):
+                codes, code, own = (a.values.to_numpy() for a in row)
+                numbers = np.zeros(max(codes.max(), code.max()) + 1, np.int32)
+                numbers[code] = own
+                text = pa.array(numbers[codes])
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(text)], text)], names=["words"])
+
+    known = (words.join(vocabulary.select("lang", "word", "number"), ["lang", "word"])
+             .groupBy("shard").agg(F.collect_list("code").alias("code"), F.collect_list("number").alias("number")))
+    return vocabulary, dealt.select("shard", "codes").join(known, "shard").mapInArrow(renumber, "words array<int>")
+
+
+def slots(words: np.ndarray) -> np.ndarray:
+    """The bit that stands for each phrase in a filter."""
+    h = np.full(len(words), words.shape[1], np.uint64)
+    for i in range(words.shape[1]):
+        h = (h ^ words[:, i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(29)
+    return (h * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def filter_of(phrases: DataFrame, length: int) -> np.ndarray:
+    """A filter that lets all these phrases through, and few others."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = slots(batch["words"].flatten().to_numpy().reshape(-1, length))
+            yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(np.left_shift(1, at & 7))], names=["byte", "bits"])
+
+    found = (phrases.select("words").mapInArrow(bits, "byte long, bits long")
+             .groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow())
+    out = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    out[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def counted(texts: DataFrame, length: int, least: int, known: list[Broadcast]) -> DataFrame:
+    """words (their numbers) and n of the phrases of one length that occur
+    often enough; known are the filters of all shorter ones, from 2 words on."""
+    packed = [f"p{i}" for i in range(0, length, 2)]  # two words each
+
+    def passing(number: np.ndarray, found: Found) -> Found:
+        """Phrases whose beginning and end occur often enough too."""
+        size = found.words.shape[1]
+        if size < 3:
+            return found
+        bits, words = known[size - 3].value, number[found.words]
+        own = np.ones(len(words), bool)
+        for part in (words[:, 1:], words[:, :-1]):
+            at = slots(part)
+            own &= (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+        return Found(found.words[own], found.forward[own], found.backward[own], found.n[own])
 
     def enumerate_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, code, number in zip(*(batch[c] for c in ("codes", "code", "number"))):
-                codes, code, number = (a.values.to_numpy() for a in (codes, code, number))
-                # Small numbers in the shard, 0 for words too rare for any phrase.
-                place = np.zeros(max(codes.max(), code.max()) + 1, np.int64)
-                place[code] = np.arange(1, len(code) + 1)
-                number = np.append(0, number)
-                index = PhraseIndex(place[codes], longest)
+            for row in batch["words"]:
+                number, words = np.unique(np.append(row.values.to_numpy(), 0), return_inverse=True)
+                index = PhraseIndex(words, length)
                 found = index.single
-                for length in range(2, longest + 1):
-                    found = index.extended(found, left=length % 2 == 1)
-                    own = [pa.array(number[found.words[:, i]]) if i < length else pa.nulls(len(found.n), pa.int64())
-                           for i in range(longest)]
-                    yield pa.RecordBatch.from_arrays([*own, pa.array(found.n, pa.int64())], names=[*columns, "n"])
+                for size in range(2, length + 1):
+                    found = passing(number, index.extended(found, left=size % 2 == 1))
+                own = number[found.words].astype(np.int64)
+                pairs = [own[:, i] << 32 | own[:, i + 1] if i + 1 < length else own[:, i] for i in range(0, length, 2)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.array(found.n, pa.int64())], names=[*packed, "n"])
 
-    found = (dealt.select("shard", "codes").join(numbered, "shard")
-             .mapInArrow(enumerate_phrases, ", ".join(f"{c} long" for c in columns) + ", n long"))
-    phrases = saved(found.groupBy(*columns).agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "phrases")
-    totals = dealt.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    return vocabulary, phrases, totals
+    words = F.array(*(c for i, p in enumerate(packed) for c in (
+        (F.shiftright(p, 32), F.col(p).bitwiseAND((1 << 32) - 1)) if 2 * i + 1 < length else (F.col(p),))))
+    return (texts.mapInArrow(enumerate_phrases, ", ".join(f"{p} long" for p in packed) + ", n long")
+            .groupBy(*packed).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+            .select(words.cast("array<int>").alias("words"), "n"))
+
+
+def counted_phrases(df: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3,
+                    least: int = LEAST) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Words and phrases that occur often enough, each once per language.
+
+    The first table has lang, word, number (unique over all languages) and n;
+    the second words (their numbers) and n, for all phrases of 2 to `longest`
+    words; the third lang and n, of all its words.
+    """
+    dealt = saved(shards(df, text, lang).withColumn("shard", F.monotonically_increasing_id()), "shards")
+    totals = saved(dealt.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n")), "totals")
+    vocabulary, texts = numbered(dealt, least)
+    texts = saved(texts, "texts")
+    dropped(dealt)
+    found, known = [], []
+    for length in range(2, longest + 1):
+        found.append(saved(counted(texts, length, least, known), "phrases"))
+        if length < longest:
+            known.append(df.sparkSession.sparkContext.broadcast(filter_of(found[-1], length)))
+    dropped(texts)
+    return vocabulary, functools.reduce(DataFrame.unionByName, found), totals
 
 
 def collocations(df: DataFrame, text: str = "text", lang: str = "lang", longest: int = 3, least: int = LEAST,
@@ -195,15 +261,12 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang", longest:
     lower-cased.  Null and empty texts have no words.
     """
     vocabulary, phrases, totals = counted_phrases(df, text, lang, longest, least)
-    columns = [f"w{i}" for i in range(longest)]
-    length = sum(F.col(c).isNotNull().cast("int") for c in columns)
-    words = F.array_compact(F.array(*columns))
-    known = (phrases.select(words.alias("part"), F.col("n").alias("f"))
+    known = (phrases.select(F.col("words").alias("part"), F.col("n").alias("f"))
              .unionByName(vocabulary.select(F.array("number").alias("part"), F.col("n").alias("f"))))
 
     # What a phrase holds without its first or last word is one word shorter.
     # Each occurrence of a longer phrase is one of those between, so these suffice.
-    whole = phrases.select(words.alias("words"), F.col("n").alias("a"))
+    whole = phrases.select("words", F.col("n").alias("a"))
     longer = (whole.filter(F.size("words") > 2)
               .select("a", F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"))).alias("words"))
               .groupBy("words").agg(F.max("a").alias("longer")))

@@ -205,8 +205,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     new = ("n_bytes", "n_removed", "n_spans", "kept")
     kept = [c for c in df.columns if c not in new]
-    own = df.withColumn("_row", F.xxhash64(key, text))
-    spans = repeated_spans(own.select("_row", F.col(text).alias("_text")), length)
+    row = max(["_", *df.columns], key=len) + "_row"  # no column has this name
+    own = df.withColumn(row, F.xxhash64(key, text))
+    spans = repeated_spans(own.select(F.col(row).alias("_row"), F.col(text).alias("_text")), length)
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pa.Array, covers: pa.Array) -> pa.Array:
@@ -214,8 +215,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
                 for t, cover in zip(texts, covers)]
         return struct_array(rows, [(n, pa.binary() if n == "kept" else pa.int64()) for n in new])
 
-    return (own.join(spans.hint("shuffle_hash"), "_row", "left")
-            .select(*kept, cut(F.col(text), F.col("_spans")).alias("_cut")).select(*kept, "_cut.*"))
+    spans = spans.withColumnsRenamed({"_row": row, "_spans": row + "_spans"})
+    return (own.join(spans.hint("shuffle_hash"), row, "left")
+            .select(*kept, cut(F.col(text), F.col(row + "_spans")).alias(row)).select(*kept, f"{row}.*"))
 
 
 def whole_characters(kept: Column) -> Column:

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import sys
 from array import array
 
+import tiktoken
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
 # Split pattern of the rank files.
@@ -112,6 +114,28 @@ class Memo(dict):
             self.held = 0
 
 
+class Recent:
+    """Results per piece, in little memory: when half the limit is reached, what
+    wasn't asked for since the last such time is forgotten."""
+
+    def __init__(self, limit: int):
+        self.limit, self.held, self.known, self.older = limit, 0, {}, {}
+
+    def lacking(self, wanted: set[str]) -> list[str]:
+        """Those pieces whose results have to be found and then given to learn()."""
+        if self.held > self.limit // 2:
+            self.older, self.known, self.held = self.known, {}, 0
+        new = wanted.difference(self.known)
+        again = [p for p in new if p in self.older]
+        self.learn(again, [self.older[p] for p in again])
+        return list(new.difference(again))
+
+    def learn(self, pieces: list[str], results: list) -> None:
+        self.known.update(zip(pieces, results))
+        # A string, its result and their place in the dictionary.
+        self.held += sum(map(len, pieces)) + 250 * len(pieces)
+
+
 class Encoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids."""
 
@@ -153,3 +177,46 @@ def _packed(ids: list[int]) -> bytes:
 def encoder(settings: str) -> Encoder:
     """The worker's encoder for these settings, built once."""
     return Encoder(settings)
+
+
+class RankEncoder:
+    """Encodes whole texts with the rank library, several times as fast.
+
+    It joins the neighbours whose joined bytes have the least id, where the
+    settings list merges in order.  That is the same if merges make tokens in
+    the order of their ids, which suits() tells.  Its splitter stops at about a
+    million white-space characters in a row; texts with such runs are left to
+    the other library.
+    """
+
+    RUN = re.compile(f"[{WHITE_SPACE}]{{{1 << 18}}}")
+
+    def __init__(self, settings: str):
+        self.tokenizer = tokenizer = Tokenizer.from_str(settings)
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        own = vocabulary_bytes(tokenizer).items()
+        self.special = list(special)
+        self.encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, special_tokens=special,
+                                          mergeable_ranks={b: i for i, b in own if i not in special.values()})
+
+    @staticmethod
+    def suits(settings: str) -> bool:
+        read = json.loads(settings)
+        model, cut = read["model"], read["pre_tokenizer"] or {}
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
+        return (model["type"] == "BPE" and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
+                and not cut["add_prefix_space"] and not read["normalizer"] and made == sorted(made)
+                and all(t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in read["added_tokens"]))
+
+    def encode(self, text: str) -> bytes:
+        if len(text) > 1 << 18 and self.RUN.search(text):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if any(s in text for s in self.special):
+            return _packed(self.encoding.encode(text, allowed_special="all"))
+        return _packed(self.encoding.encode_ordinary(text))
+
+
+@functools.lru_cache(maxsize=1)
+def fast_encoder(settings: str) -> RankEncoder | Encoder:
+    """The worker's fastest encoder for these settings, built once."""
+    return RankEncoder(settings) if RankEncoder.suits(settings) else Encoder(settings)

@@ -6,8 +6,10 @@ from short factor vectors, so that two harmless words can count together.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.byte_bpe import struct_array
-from reelframe.llm.tokens import Memo
+from reelframe.llm.tokens import Recent
 
 FEATURES = 1 << 18
 FACTORS = 4
 STEMS = (4, 5)             # lengths of the word beginnings that are terms too
 TRAINING_ROWS = 20_000     # labelled rows that the model is fitted on, about
 THRESHOLD = 0.3
+MEMO = 32 << 20            # bytes of hashed words that a worker keeps
 _WORD = re.compile(r"\w+")
 
 
@@ -36,18 +39,20 @@ class Terms:
     which inflected and compound forms share what is learnt."""
 
     def __init__(self):
-        self.memo = Memo()
+        self.memo = Recent(MEMO)
 
     def of(self, text: str | None) -> np.ndarray:
         words = set(_WORD.findall((text or "").lower()))
-        new = [w for w in words if w not in self.memo]
-        self.memo.learn(new, [np.array([zlib.crc32(t.encode()) % FEATURES for t in
-                                        (w, *(f"{n}:{w[:n]}" for n in STEMS))], np.int32) for w in new])
-        if not words:
-            return np.empty(0, np.int32)
-        found = np.unique(np.concatenate([self.memo[w] for w in words]))
-        self.memo.trim()
-        return found
+        new = self.memo.lacking(words)
+        self.memo.learn(new, [array("i", [zlib.crc32(t.encode()) % FEATURES for t in
+                                          (w, *(f"{n}:{w[:n]}" for n in STEMS))]).tobytes() for w in new])
+        return np.unique(np.frombuffer(b"".join(map(self.memo.known.__getitem__, words)), np.int32))
+
+
+@functools.lru_cache(maxsize=1)
+def worker_terms() -> Terms:
+    """The terms that this worker has seen, for all its batches."""
+    return Terms()
 
 
 @dataclass
@@ -113,12 +118,13 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
     """
     known = (labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1) & ~held_out(key))
              .groupBy(key).agg(F.max(label).alias("_label")))
-    share = min(1.0, rows / max(known.count(), 1))
-    chosen = known.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The share of all hashes that is used, from -2 ** 63 on.
+    last = min(rows * 2 ** 64 // max(known.count(), 1), 2 ** 64 - 1) - 2 ** 63
+    chosen = known.filter(F.xxhash64(key) <= last)
 
     @F.arrow_udf("array<int>")
     def hashed(texts: pa.Array) -> pa.Array:
-        own = Terms()
+        own = worker_terms()
         return pa.array([own.of(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     # The chosen labels are bounded by `rows`, so each task can hold them.
@@ -128,6 +134,11 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
                  training["_label"].to_numpy().astype(np.float32))
 
 
+def unused(columns: list[str]) -> str:
+    """A column name that none of these has."""
+    return max([*columns, "s"], key=len) + "_"
+
+
 def score(df: DataFrame, model: FactorizationMachine, text: str = "text",
           threshold: float = THRESHOLD) -> DataFrame:
     """Add score (0 to 1) and predicted (1 from the threshold on) to all rows.
@@ -139,10 +150,11 @@ def score(df: DataFrame, model: FactorizationMachine, text: str = "text",
 
     @F.arrow_udf("score double, predicted int")
     def scores(texts: pa.Array) -> pa.Array:
-        own = Terms()
+        own = worker_terms()
         values = [shared.value.score(own.of(t.as_py())) for t in texts]
         return struct_array([(v, int(v >= threshold)) for v in values],
                             [("score", pa.float64()), ("predicted", pa.int32())])
 
     kept = [c for c in df.columns if c not in ("score", "predicted")]
-    return df.select(*kept, scores(F.col(text)).alias("_s")).select(*kept, "_s.*")
+    own = unused(kept)
+    return df.select(*kept, scores(F.col(text)).alias(own)).select(*kept, f"{own}.*")

@@ -18,7 +18,7 @@ import corpus_pipeline
 from reelframe.llm import (
     byte_bpe, fingerprints, near_duplicates, packing, page_text, preferences, repeated_passages, search,
     token_counts, toxicity)
-from reelframe.llm.tokens import vocabulary_path
+from reelframe.llm.tokens import RankEncoder, Recent, fast_encoder, tokenizer_settings, vocabulary_path
 
 RANKS, VOCABULARY = vocabulary_path("byte_bpe_multi_50k.tiktoken"), vocabulary_path("byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, _text string, ids string"
@@ -103,6 +103,35 @@ def test_fingerprints_see_half_of_an_edited_text(spark, odd, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def test_fingerprints_of_many_ranges_and_long_texts(spark):
+    """More tasks than an expression can be deep; anchors grow with the text."""
+    texts = [words(i, 40) for i in range(3000)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4000")
+    try:
+        dealt = fingerprints.dealt_in_order(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+        plan = dealt.drop("_place").coalesce(4).groupBy("_carried").agg(F.count(F.lit(1)).alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    n = {r._carried: r.n for r in plan}
+    assert n[False] == 3000 and 1000 < n[True] <= 3000
+    base = words(1, 20_000)
+    long, other = fingerprints.fingerprint(base), fingerprints.fingerprint(words(2, 20_000)[:50_000] + base[50_000:])
+    assert len(long) // 16 > 2000 and 0.4 < fingerprints.likeness(long, other) < 0.6
+
+
+def test_anchors_equal_a_plain_search():
+    text = words(8, 60)
+    inner = lambda i: int(fingerprints._mixed(np.array([sum(
+        ord(c) * int(fingerprints._ODD) ** (fingerprints.S - 1 - j) for j, c in enumerate(text[i:i + fingerprints.S])) % 2 ** 64], np.uint64))[0])
+    width, found = fingerprints.K - fingerprints.S + 1, []
+    for i in range(len(text) - fingerprints.K + 1):
+        own = [inner(i + j) for j in range(width)]
+        if min(own) in (own[0], own[-1]):
+            found.append(i)
+    assert fingerprints.syncmers(text)[0].tolist() == found
+
+
 def test_repeats_equal_brute_force(spark, odd, empty):
     shared, other = words(100, 60), words(101, 45)
     texts = [words(1, 50) + shared + words(2, 20), shared[7:] + words(3, 9), words(4, 9) + shared[:230], other, "é" + other,
@@ -165,6 +194,30 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
 
 
+def test_pipeline_runs_from_documents_to_sequences(spark, scratch):
+    """Documents with clashing columns, made up so that each stage has to act."""
+    passage = words(500, 60)
+    texts = [words(i, 40) + (" vilest wretch" if i % 5 == 0 else "") for i in range(600)]
+    texts += [texts[1], texts[2] + " end", words(601, 80) + " " + passage, words(602, 80) + " " + passage, None, ""]
+    rows = [(i, t, "en", len(t or ""), 1.0, 2, "x", "y", 3) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int, score double, predicted int, _text string, _row string, _id int")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        kept.write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+        ids = {r.doc_id: r for r in docs.collect()}
+        if name == "toxicity":
+            assert sum(i % 5 == 0 for i in ids if i < 600) < 6 and sum(i % 5 > 0 for i in ids if i < 600) > 470
+        if name == "near_duplicates":
+            assert not {600, 601} & set(ids) and {1, 2, 602, 603, 604} <= set(ids) and 605 not in ids
+    assert passage not in ids[602].text and ids[602].n_chars == len(ids[602].text) and ids[602]._row == "y"
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in packed.select("doc_id").collect()} == set(ids)
+
+
 def test_blocks_connect_all_similar_texts(spark, monkeypatch):
     """Copies of one text, edited in different places, in blocks of two texts."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 2)
@@ -200,6 +253,44 @@ def test_toxicity_learns_from_labels(spark, empty):
     assert len(scored) == 601 and len(unseen) > 100
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in unseen) > 0.95 * len(unseen)
     assert toxicity.score(empty, toxicity.fit(empty, labels)).count() == 0
+    assert toxicity.score(docs.withColumn("_s", F.lit("clash")), toxicity.fit(docs, labels)).filter("_s = 'clash'").count() == 601
+
+
+def test_pairs_of_terms_count_as_by_definition():
+    random_ = np.random.default_rng(3)
+    model = toxicity.FactorizationMachine(0.3, random_.normal(size=toxicity.FEATURES), random_.normal(size=(toxicity.FEATURES, 4)))
+    terms = np.array([3, 17, 400, 9000])
+    pairs = sum(model.factors[a] @ model.factors[b] for i, a in enumerate(terms) for b in terms[:i])
+    assert model.logits(terms, np.zeros(1, int))[0] == pytest.approx(0.3 + model.weights[terms].sum() + pairs / len(terms))
+
+
+def test_rare_words_are_forgotten_first():
+    memo = Recent(2600)
+    for i in range(100):
+        new = memo.lacking({"often", f"w{i}"})
+        assert ("often" in new) == (i == 0)
+        memo.learn(new, [w.upper() for w in new])
+        assert memo.known["often"] == "OFTEN" and len(memo.known) + len(memo.older) < 14
+
+
+def test_fast_ids_equal_the_library():
+    settings = tokenizer_settings(VOCABULARY)
+    own, library, chosen = fast_encoder(settings), Tokenizer.from_file(VOCABULARY), random.Random(6)
+    assert isinstance(own, RankEncoder)
+    signs = ["\0", " ", "  ", "\n", "\n\n", "a", "the", "'s", ",", "***", "é", "½", "12", "日", "<|endoftext|>", "\x85", "\xa0", "_"]
+    texts = ["".join(chosen.choices(signs, k=15)) for _ in range(5000)] + ["", " " * 1_100_000 + "x", "x" * 300_000]
+    assert all(np.frombuffer(own.encode(t), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids for t in texts)
+
+
+def test_first_fit_decreasing_equals_a_plain_loop():
+    lengths = np.random.default_rng(7).integers(1, 65, 500)
+    numbers, offsets = packing.first_fit_decreasing(lengths, 64)
+    filled = []
+    for i in sorted(range(500), key=lambda i: (-lengths[i], i)):
+        at = next((b for b, n in enumerate(filled) if n + lengths[i] <= 64), len(filled))
+        filled += [0] * (at == len(filled))
+        assert (numbers[i], offsets[i]) == (at, filled[at])
+        filled[at] += lengths[i]
 
 
 @pytest.mark.parametrize("html, text", [
