@@ -16,10 +16,21 @@ from reelframe.llm.saved import saved
 from reelframe.llm.tokens import vocabulary_path
 
 
+def _split(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns as one, so that no name can clash."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_0"), *(
+        c for c in docs.columns if c not in ("doc_id", "text"))).alias("rest"))
+
+
+def _joined(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs again."""
+    return df.select(*(c if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labels, doesn't reject."""
     model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).filter("predicted = 0").select(*docs.columns)
+    return _joined(toxicity.score(_split(docs), model).filter("predicted = 0"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,20 +40,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     key = [F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"), "_text"]
     kept = (near_duplicates.near_duplicates(docs).select("_group", *key)
             .groupBy("_group").agg(F.min(F.struct("_none", "_id", "_text")).alias("_kept")).select("_kept.*"))
-    marked = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).select(*docs.columns, *key)
+    marked = _split(docs).withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).select("doc_id", "text", "rest", *key)
     # Rows can repeat both id and text.
-    equal = Window.partitionBy("_none", "_id", "_text").orderBy(F.xxhash64(*docs.columns))
-    return (marked.join(kept.hint("shuffle_hash"), ["_none", "_id", "_text"], "left_semi")
-            .withColumn("_n", F.row_number().over(equal)).filter("_n = 1").select(*docs.columns))
+    equal = Window.partitionBy("_none", "_id", "_text").orderBy(F.xxhash64("rest"))
+    only = (marked.join(kept.hint("shuffle_hash"), ["_none", "_id", "_text"], "left_semi")
+            .withColumn("_n", F.row_number().over(equal)).filter("_n = 1"))
+    return _joined(only, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that stand elsewhere too.  All rows stay;
     a document that is nothing but such passages keeps an empty text."""
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_passages.whole_characters(F.col("kept")))
-    return (repeated_passages.remove_repeats(docs).withColumn("text", text)
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    cut = _joined(repeated_passages.remove_repeats(_split(docs)).withColumn("text", text), docs)
+    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
