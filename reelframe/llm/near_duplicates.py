@@ -9,8 +9,10 @@ by shingle.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.components import components
 from reelframe.llm.saved import saved
-from reelframe.llm.tokens import Memo
+from reelframe.llm.tokens import Recent
 
 SHINGLE = 5            # words
 SIMILARITY = 0.8
@@ -29,6 +31,7 @@ BLOCK_TEXTS = 1024     # texts that one task compares with as many others, about
 BLOCK_SHINGLES = 4_000_000  # and their shingles, 32 MB
 COLUMNS = 4096         # shingles that are counted together
 AT_ONCE = 300_000      # shingles that are dealt to registers together
+MEMO = 32 << 20        # bytes of hashed words that a worker keeps
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,14 +50,13 @@ class Shingles:
     """
 
     def __init__(self):
-        self.memo = Memo()
+        self.memo = Recent(MEMO)
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         words = _WORD.findall((text or "").lower())
-        new = [w for w in set(words) if w not in self.memo]
+        new = self.memo.lacking(set(words))
         self.memo.learn(new, [zlib.crc32(w.encode()) << 32 | zlib.adler32(w.encode()) for w in new])
-        codes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))
-        self.memo.trim()
+        codes = np.fromiter(map(self.memo.known.__getitem__, words), np.uint64, len(words))
         width = min(SHINGLE, len(codes))
         if not width:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -90,29 +92,40 @@ def signatures(shingles: list[np.ndarray], weights: list[np.ndarray]) -> np.ndar
     return kept.reshape(texts, REGISTERS)
 
 
-def bands(values: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+def bands(values: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """The hash of each band of each text; none for a text without words.
 
     A shingle weighs the same however often it occurs, as in the similarity
     that links texts; a block that one copy repeats doesn't set them apart.
+    Only as many texts are held as are dealt to registers together.
     """
-    out = [np.empty(0, np.int64)] * len(values)
-    group, size = [], 0
-    for i, (shingles, _) in enumerate([*values, (np.empty(AT_ONCE), None)]):
-        if group and size + len(shingles) > AT_ONCE:
-            kept = signatures([values[j][0] for j in group], [np.ones(len(values[j][0])) for j in group])
-            h = np.zeros((len(group), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for row in range(ROWS):
-                h = _mixed(h * _ODD + kept[:, row::ROWS])
-            for j, own in zip(group, h.view(np.int64)):
-                out[j] = own
+    out, group, size = [], [], 0
+
+    def close() -> None:
+        full = [s for s in group if len(s)]
+        kept = signatures(full, [np.ones(len(s)) for s in full]) if full else np.empty((0, REGISTERS), np.uint64)
+        h = np.zeros((len(full), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        for row in range(ROWS):
+            h = _mixed(h * _ODD + kept[:, row::ROWS])
+        hashed = iter(h.view(np.int64))
+        out.extend(next(hashed) if len(s) else np.empty(0, np.int64) for s in group)
+
+    for shingles, _ in values:
+        if size + len(shingles) > AT_ONCE:
+            close()
             group, size = [], 0
-        if len(shingles) and i < len(values):
-            group.append(i)
-            size += len(shingles)
+        group.append(shingles)
+        size += len(shingles)
+    close()
     return out
 
 
+@functools.lru_cache(maxsize=1)
+def worker_shingles() -> Shingles:
+    """The words that this worker has seen, for all its batches."""
+    return Shingles()
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two sorted arrays of distinct shingles."""
     if not len(a) or not len(b) or min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
@@ -242,8 +255,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     @F.arrow_udf("array<long>")
     def to_bands(texts: pa.Array) -> pa.Array:
-        own = Shingles()
-        return pa.array(bands([own.of(t.as_py()) for t in texts]), pa.list_(pa.int64()))
+        own = worker_shingles()
+        return pa.array(bands(own.of(t.as_py()) for t in texts), pa.list_(pa.int64()))
 
     docs = df.select(key, F.coalesce(text, F.lit("")).alias("_t")).withColumn("_text", F.xxhash64("_t"))
     signed = saved(docs.select(key, "_text", to_bands("_t").alias("bands")), "signatures")
@@ -254,7 +267,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("array<long>")
     def to_shingles(values: pa.Array) -> pa.Array:
-        own = Shingles()
+        own = worker_shingles()
         return pa.array([own.of(t.as_py())[0].view(np.int64) for t in values], pa.list_(pa.int64()))
 
     # Of equal texts, the document with the least key stands for all.
