@@ -109,7 +109,16 @@ def slice_catalog(df: DataFrame, lo: int = 2000, hi: int = 2021, type_value: str
 def clean_catalog(raw: DataFrame) -> DataFrame:
     """The clean catalog: placeholders replaced, exact repeats dropped, text
     trimmed, then dates, durations and genre lists parsed.  One shuffle."""
-    df = drop_exact_duplicates(replace_placeholders(raw.select(*S.RAW_COLUMNS)))
+    return parsed(drop_exact_duplicates(replace_placeholders(raw.select(*S.RAW_COLUMNS))))
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """Every line cleaned by itself; repeats stay."""
+    return parsed(replace_placeholders(raw.select(*S.RAW_COLUMNS)))
+
+
+def parsed(df: DataFrame) -> DataFrame:
+    """Lines with trimmed text, and dates, durations and genre lists parsed."""
     df = trim_strings(df)
     derived = {**C.date_columns(), **C.duration_columns()}
     return df.select(

@@ -18,7 +18,9 @@ from reelframe.operators import clean as CL
 from reelframe.operators import columns as C
 from reelframe.operators import explore as E
 from reelframe.operators import features as FE
+from reelframe.operators import market as MK
 from reelframe.operators import metrics as MT
+from reelframe.operators import monitor as MN
 from reelframe.operators import profile as P
 from reelframe.operators import similarity as R
 from reelframe.operators import trend as T
@@ -605,3 +607,32 @@ def identical_content_groups(spark, tables_dir):
 
 def rating_genre_conflicts(spark, tables_dir):
     return P.rating_genre_conflicts(clean(spark, tables_dir))
+
+
+# --- monitoring and market reports ------------------------------------------
+
+def calibration_report(spark, tables_dir):
+    return MN.calibration_report(_stored_predictions(spark, tables_dir))
+
+
+def request_drift_report(spark, tables_dir):
+    return MN.request_drift(read_table(spark, tables_dir, "scoring_requests"), FE.serving_features(serving(spark, tables_dir)))
+
+
+def late_arrivals(spark, tables_dir):
+    return MN.late_arrivals(raw_catalog(spark, tables_dir))
+
+
+def _reported(spark, tables_dir, name: str, report: DataFrame) -> DataFrame:
+    """Save a report as a table of the folder's workspace and read it back."""
+    base = workspace(spark, tables_dir, "reports", name)
+    store.save(report, base)
+    return store.load(spark, base)
+
+
+def market_report_job(spark, tables_dir):
+    return _reported(spark, tables_dir, "market", MK.market_report(clean(spark, tables_dir)))
+
+
+def metadata_suggestions_job(spark, tables_dir):
+    return _reported(spark, tables_dir, "metadata_suggestions", MK.metadata_suggestions(clean(spark, tables_dir)))
