@@ -199,6 +199,19 @@ def apply_standard_scale(df: DataFrame, params: dict[str, tuple[float, float]])
                        [(c, params.get(c, (0.0, 1.0))) for c in df.columns]])
 
 
+def class_positions(df: DataFrame, label: str, seed: int) -> DataFrame:
+    """(row_id, label, position): rows numbered from 0 within their class, in
+    seeded hash order, without gathering a class in one task."""
+    keyed = df.select(S.ID, label, _hash(seed).alias("_h")).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
+    buckets = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
+    before = F.coalesce(F.sum("_nb").over(Window.partitionBy(label).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", S.ID)) - 1
+    # Bounded by classes x 2^BUCKET_BITS rows, so safe to broadcast.
+    return (keyed.join(F.broadcast(buckets.select(label, "_b", before.alias("_before"))), [label, "_b"])
+            .select(S.ID, label, (F.col("_before") + place).alias("position")))
+
+
 def oversample_minority(train: DataFrame, label: str = "label", seed: int = 42) -> DataFrame:
     """(row_id, copy, label): every training row once (copy 0), plus rows of
     each smaller class drawn uniformly with replacement until it matches the
@@ -218,16 +231,7 @@ def oversample_minority(train: DataFrame, label: str = "label", seed: int = 42)
     total = sum(d for _, _, d in needs)
     if total == 0:
         return base.select(S.ID, "copy", label)
-    # Dense in-class index: rank by hash within bucket plus rows before it.
-    keyed = train.select(S.ID, label, _hash(seed).alias("_h")).withColumn(
-        "_b", F.shiftright("_h", 64 - BUCKET_BITS))
-    buckets = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    before = F.coalesce(F.sum("_nb").over(Window.partitionBy(label).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    buckets = buckets.select(label, "_b", before.alias("_before"))
-    indexed = keyed.join(F.broadcast(buckets), [label, "_b"]).select(
-        S.ID, label, (F.col("_before") + F.row_number().over(
-            Window.partitionBy(label, "_b").orderBy("_h", S.ID)) - 1).alias("_idx"))
+    indexed = class_positions(train, label, seed).withColumnRenamed("position", "_idx")
     # Draw g in [0, total): the class owning g's offset range, and a hashed
     # index into that class.  The class table has one entry per class.
     cls, local, size = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("long")

@@ -79,8 +79,8 @@ def compare_presets(clean: DataFrame, presets=("full", "fair"), forest=(200, 10)
 def type_classifier_report(clean: DataFrame, out_base: str, forest=(200, 10)) -> DataFrame:
     """Compare the three models on 'full' and 'fair', and save the
     comparison, the leakage verdict, forest importances, the best 'full'
-    model's confusion matrix and report, and that model with its
-    dictionary."""
+    model's confusion matrix and report, and that model with its dictionary
+    and scaling as one version."""
     cmp = compare_presets(clean, forest=forest)
     leakage = M.leakage_analysis(cmp.rankings["full"], cmp.rankings["fair"])
     importance = M.feature_importance(cmp.models["full"]["forest"], FE.FULL)
@@ -90,9 +90,10 @@ def type_classifier_report(clean: DataFrame, out_base: str, forest=(200, 10)) ->
         "model_comparison": cmp.rows, "leakage": leakage, "feature_importance": importance,
         "confusion_matrix": confusion_matrix(best_preds),
         "classification_report": classification_report(best_preds),
-        "dictionary": cmp.split.dictionary,
     }, out_base)
-    save_model(cmp.models["full"][best], f"{out_base}/best_model")
+    scale = cmp.models["full"]["scale"] if best == "logistic" else {}
+    save_classifier(cmp.models["full"][best], cmp.split.dictionary, f"{out_base}/best_classifier",
+                    {"scale": scale_table(scale)})
     return cmp.rows
 
 
@@ -156,12 +157,15 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession()
 
 
-def save_classifier(model: PipelineModel, dictionary: DataFrame, base: str) -> str:
-    """Save a model and the dictionary that codes its inputs as one version,
-    so that a reader never pairs one with another fit's."""
+def save_classifier(model: PipelineModel, dictionary: DataFrame, base: str,
+                    tables: dict[str, DataFrame] | None = None) -> str:
+    """Save a model, the dictionary that codes its inputs and any further
+    tables that it needs as one version, so that a reader never pairs one with
+    another fit's."""
     version, path = store.new_version(base)
     model.write().save(f"{path}/model")
-    dictionary.write.parquet(f"{path}/dictionary")
+    for name, table in {"dictionary": dictionary, **(tables or {})}.items():
+        table.write.parquet(f"{path}/{name}")
     store.commit(dictionary.sparkSession, base, version)
     return path
 
@@ -174,6 +178,49 @@ def load_classifier(spark: SparkSession, base: str) -> tuple[PipelineModel, Data
     return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/dictionary")
 
 
+def scale_table(scale: dict[str, tuple[float, float]]) -> DataFrame:
+    """The parameters of fit_standard_scale as a table; none if inputs aren't scaled."""
+    return _session().createDataFrame([(c, m, s) for c, (m, s) in scale.items()], "feature string, mean double, deviation double")
+
+
+def type_audit(clean: DataFrame, path: str) -> DataFrame:
+    """(row_id, type, predicted_type, confidence, contradicts): every title
+    scored with the classifier saved in the version folder `path`.
+
+    Inputs are coded with its dictionary and, if it was fitted on scaled ones,
+    scaled as they were; nothing is fitted here.
+    """
+    spark = clean.sparkSession
+    model, dictionary = PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/dictionary")
+    # One row per feature.
+    scale = {r.feature: (r.mean, r.deviation) for r in spark.read.parquet(f"{path}/scale").collect()}
+    rows = FE.apply_encoding(FE.catalog_features(clean), dictionary, BATCH_CATEGORICAL, null_as_text=True)
+    scored = M.predict(model, FE.apply_standard_scale(rows.withColumn("label_code", F.lit(0)), scale))
+    return scored.select(S.ID, F.col("label").alias("type"), F.col("prediction").alias("predicted_type"),
+                         F.greatest("p_movie", 1 - F.col("p_movie")).alias("confidence"),
+                         (~F.col("prediction").eqNullSafe(F.col("label"))).alias("contradicts"))
+
+
+def cross_validate(rows: DataFrame, dictionary: DataFrame | None, cols, folds: int = 5, seed: int = 42,
+                   forest=(200, 10)) -> DataFrame:
+    """(model, fold, row_id, label, prediction, p_movie): every row predicted
+    once by each of the three classifiers, fitted on the other folds.
+
+    Folds are stratified: of a class with n rows, fold f gets n / folds rows,
+    rounded down, and one more if f is at most the remainder.  They depend on
+    the seed and row_id alone.
+    """
+    dealt = _materialise(rows.join(FE.class_positions(rows, "label", seed).select(
+        S.ID, (F.col("position") % folds + 1).cast("int").alias("fold")), S.ID))
+    bins = M.max_bins_for(dictionary)
+    found = None
+    for fold in range(1, folds + 1):
+        train, test = dealt.filter(F.col("fold") != fold), dealt.filter(F.col("fold") == fold)
+        predictions = M.compare_models(train, test, cols, bins, seed, forest)[2].withColumn("fold", F.lit(fold))
+        found = predictions if found is None else found.unionByName(predictions)
+    return found.select("model", "fold", S.ID, "label", "prediction", "p_movie")
+
+
 def scoring_features(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Code scoring requests with the training dictionary (unseen and null
     values get 0); one secondary genre unless it is the text 'None'."""

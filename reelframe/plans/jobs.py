@@ -176,6 +176,16 @@ def type_classifier_report_job(spark: SparkSession, tables_dir: str) -> DataFram
     return store.load(spark, f"{out}/model_comparison")
 
 
+def type_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every title with the best classifier that type_classifier_report_job
+    saved (which runs first if it never has), and mark recorded types that it
+    contradicts."""
+    base = f"{_out(spark, tables_dir, 'type_classifier_report')}/best_classifier"
+    if store.latest(spark, base) is None:
+        type_classifier_report_job(spark, tables_dir)
+    return CF.type_audit(Q.clean(spark, tables_dir), store.latest(spark, base))
+
+
 def serving_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the dashboard's serving table and return it."""
     base = _out(spark, tables_dir, "serving_table")

@@ -369,8 +369,11 @@ def genre_overlap(spark, tables_dir):
         "seed_id", S.ID, "overlap")
 
 
-def recommend_for_title(spark, tables_dir, n: int = 8):
-    base, seeds, weights = _served_seeds(spark, tables_dir)
+def recommend_for_title(spark, tables_dir, n: int = 8, weights: DataFrame | None = None):
+    """The n most similar titles per resolved seed, from the given term weights
+    or else the folder's."""
+    base, seeds, own = _served_seeds(spark, tables_dir)
+    weights = own if weights is None else weights
     recs = R.recommend_similar(weights, seeds, base, n)
     details = base.select(S.ID, "title", "type", "listed_in", "release_year", "country", "director")
     return recs.join(details, S.ID).select(
@@ -575,21 +578,18 @@ def score_title_requests(spark, tables_dir):
 
 def persist_model(spark, tables_dir):
     """Save the classifier, its dictionary and the term weights as one new
-    version, reload them in a fresh session, and score with the reloaded
-    model."""
+    version, load them in a fresh session, recommend with the loaded weights
+    (saved as the table `recommendations`) and score with the loaded model."""
     model, dictionary = _saved_classifier(spark, tables_dir)
     weights = similarity_model(spark, tables_dir, serving(spark, tables_dir), "serving")[1]
     base = workspace(spark, tables_dir, "persisted")
-    version, path = store.new_version(base)
-    model.write().save(f"{path}/model")
-    dictionary.write.parquet(f"{path}/dictionary")
-    weights.write.parquet(f"{path}/weights")
-    store.commit(spark, base, version)
+    CF.save_classifier(model, dictionary, base, {"weights": weights})
     fresh = spark.newSession()
-    loaded = store.latest(fresh, base)
-    return CF.score_requests(CF.PipelineModel.load(f"{loaded}/model"),
-                             fresh.read.parquet(f"{loaded}/dictionary"),
-                             read_table(fresh, tables_dir, "scoring_requests"))
+    path = store.latest(fresh, base)
+    model, dictionary = CF.load_classifier(fresh, base)
+    recommended = recommend_for_title(fresh, tables_dir, weights=fresh.read.parquet(f"{path}/weights"))
+    store.save(recommended, f"{base}/recommendations")
+    return CF.score_requests(model, dictionary, read_table(fresh, tables_dir, "scoring_requests"))
 
 
 def similar_title_pairs(spark, tables_dir, min_score: float = 0.8):
@@ -636,3 +636,19 @@ def market_report_job(spark, tables_dir):
 
 def metadata_suggestions_job(spark, tables_dir):
     return _reported(spark, tables_dir, "metadata_suggestions", MK.metadata_suggestions(clean(spark, tables_dir)))
+
+
+def cross_validation_job(spark, tables_dir):
+    """Cross-validate the three classifiers, and save each row's predictions and
+    each model's mean accuracy beside the accuracies per fold."""
+    rows = FE.prepare_features(clean(spark, tables_dir), "fair")
+    base = workspace(spark, tables_dir, "cross_validation")
+    dictionary = FE.label_encode(FE.catalog_features(clean(spark, tables_dir)), CF.BATCH_CATEGORICAL)
+    store.save(CF.cross_validate(rows, dictionary, FE.PRESETS["fair"]), f"{base}/predictions")
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    folds = store.load(spark, f"{base}/predictions").groupBy("model", "fold").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(F.coalesce(right, F.lit(0.0))).alias("accuracy"))
+    store.save(folds, f"{base}/folds")
+    folds = store.load(spark, f"{base}/folds")
+    store.save(folds.groupBy("model").agg(F.avg("accuracy").alias("mean_accuracy")), f"{base}/means")
+    return folds
