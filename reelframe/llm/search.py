@@ -1,14 +1,15 @@
 """Exact top-k search by BM25 over documents dealt into shards.
 
-Each shard scores all its documents for every query in single precision: the
-most frequent terms by a matrix product, all others from their postings.
-Documents whose score, with the largest possible rounding error, can't reach
-the k-th are left out; the others are scored exactly.  Scores use statistics
-of all documents, so the shards' lists merge exactly.
+Each shard keeps, for its frequent terms, the greatest contribution within each
+small block of documents.  With a document's own rare terms, that bounds its
+score.  The documents with the greatest bounds are scored first; then only
+those whose bound reaches the k-th best score found.  Scores use statistics of
+all documents, so the shards' lists merge exactly.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.saved import saved
-from reelframe.llm.tokens import Memo
+from reelframe.llm.tokens import Recent
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 32_768     # documents of a shard, about
-FREQUENT = 512          # terms of a shard that are scored by a matrix product
+SHARD_TERMS = 2_500_000  # distinct terms of a shard's documents, summed, about
+BLOCK = 8               # documents that share their bounds
+FREQUENT = 512          # terms of a shard that have bounds
+MEMO = 32 << 20         # bytes of hashed words that a worker keeps
 TOGETHER = 64           # queries that are scored together
 _WORD = re.compile(r"\w+")
 
@@ -51,16 +54,17 @@ class Shard:
         frequent = np.argsort(-found, kind="stable")[:FREQUENT]
         self.row = np.full(len(self.terms), -1)
         self.row[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), len(sizes)), np.float32)
+        self.matrix = np.zeros((-(-len(sizes) // BLOCK) * BLOCK, len(frequent)), np.float32)
         for row, code in enumerate(frequent.tolist()):
             own = slice(self.bounds[code], self.bounds[code + 1])
-            self.matrix[row, self.docs[own]] = self.rough[own]
+            self.matrix[self.docs[own], row] = self.rough[own]
+        self.most = self.matrix.reshape(-1, BLOCK, len(frequent)).max(1).T
         self.weights = np.zeros(len(self.terms))
 
     def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
         """The k best (document, score) for each query's terms and weights,
         best first; of equal scores the lower document wins."""
-        asked, frequent = [], np.zeros((len(queries), len(self.matrix)), np.float32)
+        asked, frequent = [], np.zeros((len(queries), len(self.most)), np.float32)
         for i, (terms, weights) in enumerate(queries):
             at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
             held = self.terms[at] == terms
@@ -68,18 +72,30 @@ class Shard:
             asked.append((codes, weights))
             rows = self.row[codes]
             frequent[i, rows[rows >= 0]] = weights[rows >= 0]
-        return [self._exact(codes, weights, rough, k) for (codes, weights), rough in zip(asked, frequent @ self.matrix)]
+        return [self._best(*terms, own, most, k) for terms, own, most in zip(asked, frequent, frequent @ self.most)]
 
-    def _exact(self, codes: np.ndarray, weights: np.ndarray, rough: np.ndarray, k: int) -> list[tuple[int, float]]:
+    def _best(self, codes: np.ndarray, weights: np.ndarray, frequent: np.ndarray, most: np.ndarray, k: int) -> list[tuple[int, float]]:
         rare = self.row[codes] < 0
         lists = [slice(a, b) for a, b in zip(self.bounds[codes[rare]].tolist(), self.bounds[codes[rare] + 1].tolist())]
+        own, n = np.zeros(len(self.texts)), len(self.texts)
         if lists:
             adds = np.concatenate([self.rough[own] for own in lists])
             adds = adds * np.repeat(weights[rare], [own.stop - own.start for own in lists])
-            rough = rough + np.bincount(np.concatenate([self.docs[own] for own in lists]), adds, len(rough))
+            own = np.bincount(np.concatenate([self.docs[own] for own in lists]), adds, n)
+
+        def rough(docs: np.ndarray) -> np.ndarray:
+            return self.matrix[docs] @ frequent + own[docs]
+
         # Each sum is off by less than a 2**-23rd part per term.
-        needed = np.partition(rough, -k)[-k] * (1 - (len(codes) + 8) * 2.0 ** -21) if len(rough) > k else 0.0
-        able = np.flatnonzero((rough >= needed) & (rough > 0))
+        slack = 1 - (len(codes) + 8) * 2.0 ** -21
+        left = np.arange(n)
+        if n > 4 * k:
+            bounds = np.repeat(most, BLOCK)[:n] + own
+            reached = np.partition(rough(np.argpartition(-bounds, 4 * k)[:4 * k]), -k)[-k]
+            left = np.flatnonzero(bounds >= reached * slack)
+        scores = rough(left)
+        needed = np.partition(scores, -k)[-k] * slack if len(left) > k else 0.0
+        able = left[(scores >= needed) & (scores > 0)]
         _, first, same = np.unique(self.texts[able], return_index=True, return_inverse=True)
         self.weights[codes] = weights
         scores = []
@@ -93,22 +109,27 @@ class Shard:
         return list(zip(able[order].tolist(), scores[order].tolist()))
 
 
+@functools.lru_cache(maxsize=1)
+def worker_words() -> Recent:
+    """The hashes of the words that this worker has seen."""
+    return Recent(MEMO)
+
+
 def counted_terms(df: DataFrame, key: str, text: str) -> DataFrame:
     """key, _text (a hash of the text), n_words and _terms: each distinct
     lower-cased word as a 64-bit hash, with its count."""
     @F.arrow_udf("n_words int, terms array<struct<term:long,tf:int>>")
     def count(texts: pa.Array) -> pa.Array:
-        memo, sizes, ends, terms, counts = Memo(), [], [0], [], []
+        memo, sizes, ends, terms, counts = worker_words(), [], [0], [], []
         for value in texts:
             found = Counter(_WORD.findall((value.as_py() or "").lower()))
-            new = [w for w in found if w not in memo]
+            new = memo.lacking(set(found))
             memo.learn(new, [int.from_bytes(blake2b(w.encode(), digest_size=8).digest(), "little", signed=True)
                              for w in new])
-            terms += map(memo.__getitem__, found)
+            terms += map(memo.known.__getitem__, found)
             counts += found.values()
             sizes.append(found.total())
             ends.append(len(terms))
-            memo.trim()
         rows = pa.StructArray.from_arrays([pa.array(terms, pa.int64()), pa.array(counts, pa.int32())], names=["term", "tf"])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)],
                                           names=["n_words", "terms"])
@@ -129,20 +150,24 @@ def search(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id",
     no result.
     """
     docs = counted_terms(df, key, text)
-    n, words = docs.agg(F.count(F.lit(1)), F.sum("n_words")).first()
-    mean = max((words or 0) / max(n, 1), 1.0)
-    frequency = docs.select(F.explode("_terms.term").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Each document also counts as one null term, with all its words.
+    whole = F.array(F.struct(F.lit(None).cast("long").alias("term"), F.col("n_words").alias("tf")))
+    frequency = saved(docs.select(F.inline(F.concat("_terms", whole))).groupBy("term")
+                      .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("words")), "terms")
+    n, words = frequency.filter("term IS NULL").select("df", "words").first() or (0, 0)
+    mean = max(words / max(n, 1), 1.0)
+    terms = frequency.filter("term IS NOT NULL").agg(F.sum("df")).first()[0] or 0
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
 
     asked = (counted_terms(queries.filter(F.col(key).isNotNull()).dropDuplicates([key]), key, text)
-             .select(key, F.inline("_terms")).join(frequency, "term").withColumn("idf", idf))
+             .select(key, F.inline("_terms")).join(frequency.select("term", "df"), "term").withColumn("idf", idf))
     if query_terms is not None:
         telling = Window.partitionBy(key).orderBy(F.desc(F.col("tf") * F.col("idf")), "term")
         asked = asked.withColumn("_n", F.row_number().over(telling)).filter(F.col("_n") <= query_terms)
     asked = saved(asked.groupBy(key).agg(F.collect_list(F.struct("term", "idf")).alias("_asked")), "queries")
 
     # Each shard has its documents in key order, then all queries.
-    shards = max(1, -(-n // SHARD_ROWS))
+    shards = max(1, -(-terms // SHARD_TERMS))
     rows = (docs.filter(F.col(key).isNotNull()).withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
             .unionByName(asked.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), allowMissingColumns=True)
             .repartitionById(shards, F.col("_shard")).select(key, "_text", "n_words", "_terms", "_asked")

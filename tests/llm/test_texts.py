@@ -350,7 +350,7 @@ def test_search_equals_brute_force(spark, odd, empty):
 
 def test_search_asks_for_every_term(spark, monkeypatch):
     """Words that one text alone has don't displace those it shares with others."""
-    monkeypatch.setattr(search, "SHARD_ROWS", 50)
+    monkeypatch.setattr(search, "SHARD_TERMS", 2000)
     monkeypatch.setattr(search, "FREQUENT", 20)
     chosen = random.Random(5)
     texts = [" ".join([*chosen.choices([f"w{i}" for i in range(80)], k=30), *(f"own{i}x{j}" for j in range(12))]) for i in range(200)]
