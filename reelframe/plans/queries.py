@@ -21,6 +21,7 @@ from reelframe.operators import features as FE
 from reelframe.operators import market as MK
 from reelframe.operators import metrics as MT
 from reelframe.operators import monitor as MN
+from reelframe.operators import neighbours as NB
 from reelframe.operators import profile as P
 from reelframe.operators import similarity as R
 from reelframe.operators import trend as T
@@ -652,3 +653,12 @@ def cross_validation_job(spark, tables_dir):
     folds = store.load(spark, f"{base}/folds")
     store.save(folds.groupBy("model").agg(F.avg("accuracy").alias("mean_accuracy")), f"{base}/means")
     return folds
+
+
+def recommendation_table_job(spark, tables_dir):
+    """Save the eight most similar other titles of every title, so that a lookup
+    only reads."""
+    base = serving(spark, tables_dir)
+    vocabulary, weights = similarity_model(spark, tables_dir, base, "serving")
+    found = NB.nearest_titles(NB.vectors_of(weights, base, vocabulary), vocabulary.count())
+    return _reported(spark, tables_dir, "recommendations", found)
