@@ -192,7 +192,7 @@ class RankEncoder:
     RUN = re.compile(f"[{WHITE_SPACE}]{{{1 << 18}}}")
 
     def __init__(self, settings: str):
-        self.tokenizer = tokenizer = Tokenizer.from_str(settings)
+        self.settings, tokenizer = settings, Tokenizer.from_str(settings)
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         own = vocabulary_bytes(tokenizer).items()
         self.special = list(special)
@@ -210,7 +210,7 @@ class RankEncoder:
 
     def encode(self, text: str) -> bytes:
         if len(text) > 1 << 18 and self.RUN.search(text):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return _packed(Tokenizer.from_str(self.settings).encode(text, add_special_tokens=False).ids)
         if any(s in text for s in self.special):
             return _packed(self.encoding.encode(text, allowed_special="all"))
         return _packed(self.encoding.encode_ordinary(text))
