@@ -16,6 +16,14 @@ from reelframe.llm.saved import saved
 from reelframe.llm.tokens import vocabulary_path
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send 1,000 rows at a time to Python instead of Spark's default of 10,000,
+    since whole texts are large rows.  Another setting of the session stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1000")
+
+
 def _split(docs: DataFrame) -> DataFrame:
     """doc_id, text, and all other columns as one, so that no name can clash."""
     return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_0"), *(
@@ -29,6 +37,7 @@ def _joined(df: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labels, doesn't reject."""
+    _small_batches(spark)
     model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
     return _joined(toxicity.score(_split(docs), model).filter("predicted = 0"), docs)
 
@@ -36,6 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the least id,
     then text hash.  A document without an id stays only where none has one."""
+    _small_batches(spark)
     # Ids can be missing, so they are compared as two columns that can't.
     key = [F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"), "_text"]
     kept = (near_duplicates.near_duplicates(docs).select("_group", *key)
@@ -51,6 +61,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that stand elsewhere too.  All rows stay;
     a document that is nothing but such passages keeps an empty text."""
+    _small_batches(spark)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_passages.whole_characters(F.col("kept")))
     cut = _joined(repeated_passages.remove_repeats(_split(docs)).withColumn("text", text), docs)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -58,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 1024 tokens."""
+    _small_batches(spark)
     return packing.pack(packing.cut_documents(docs, vocabulary_path("byte_bpe_50k.json")))
 
 
