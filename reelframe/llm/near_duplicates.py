@@ -31,7 +31,7 @@ BLOCK_TEXTS = 1024     # texts that one task compares with as many others, about
 BLOCK_SHINGLES = 4_000_000  # and their shingles, 32 MB
 COLUMNS = 4096         # shingles that are counted together
 AT_ONCE = 300_000      # shingles that are dealt to registers together
-MEMO = 32 << 20        # bytes of hashed words that a worker keeps
+MEMO = 12 << 20        # bytes of hashed words that a worker keeps
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

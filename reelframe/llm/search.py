@@ -28,7 +28,7 @@ K1, B = 1.2, 0.75
 SHARD_TERMS = 2_500_000  # distinct terms of a shard's documents, summed, about
 BLOCK = 8               # documents that share their bounds
 FREQUENT = 512          # terms of a shard that have bounds
-MEMO = 32 << 20         # bytes of hashed words that a worker keeps
+MEMO = 12 << 20         # bytes of hashed words that a worker keeps
 TOGETHER = 64           # queries that are scored together
 _WORD = re.compile(r"\w+")
 

@@ -25,7 +25,7 @@ FACTORS = 4
 STEMS = (4, 5)             # lengths of the word beginnings that are terms too
 TRAINING_ROWS = 20_000     # labelled rows that the model is fitted on, about
 THRESHOLD = 0.3
-MEMO = 32 << 20            # bytes of hashed words that a worker keeps
+MEMO = 12 << 20            # bytes of hashed words that a worker keeps
 _WORD = re.compile(r"\w+")
 
 
