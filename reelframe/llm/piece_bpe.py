@@ -64,8 +64,8 @@ class Pieces(Memo):
         self.split = split
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.split(piece)).tobytes()
-        self.learn([piece], [ids])
+        ids = self[piece] = array("i", self.split(piece)).tobytes()
+        self.held += len(piece) + 120
         return ids
 
 
