@@ -9,7 +9,6 @@ by shingle.
 
 from __future__ import annotations
 
-import functools
 import re
 import zlib
 from collections.abc import Iterable
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.components import components
 from reelframe.llm.saved import saved
-from reelframe.llm.tokens import Recent
+from reelframe.llm.tokens import Recent, kept
 
 SHINGLE = 5            # words
 SIMILARITY = 0.8
@@ -120,12 +119,6 @@ def bands(values: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     return out
 
 
-@functools.lru_cache(maxsize=1)
-def worker_shingles() -> Shingles:
-    """The words that this worker has seen, for all its batches."""
-    return Shingles()
-
-
 def similar(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two sorted arrays of distinct shingles."""
     if not len(a) or not len(b) or min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
@@ -255,7 +248,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     @F.arrow_udf("array<long>")
     def to_bands(texts: pa.Array) -> pa.Array:
-        own = worker_shingles()
+        own = kept(Shingles)
         return pa.array(bands(own.of(t.as_py()) for t in texts), pa.list_(pa.int64()))
 
     docs = df.select(key, F.coalesce(text, F.lit("")).alias("_t")).withColumn("_text", F.xxhash64("_t"))
@@ -267,7 +260,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("array<long>")
     def to_shingles(values: pa.Array) -> pa.Array:
-        own = worker_shingles()
+        own = kept(Shingles)
         return pa.array([own.of(t.as_py())[0].view(np.int64) for t in values], pa.list_(pa.int64()))
 
     # Of equal texts, the document with the least key stands for all.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.saved import saved
-from reelframe.llm.tokens import fast_encoder, tokenizer_settings
+from reelframe.llm.tokens import fast_encoder, kept, tokenizer_settings
 
 # Pieces that one task packs together: enough that a group's last, half-full
 # sequences don't matter, and few enough for any task's memory.
@@ -35,7 +35,7 @@ def cut_documents(df: DataFrame, vocabulary: str, end_id: int = 0, capacity: int
     @F.arrow_udf("array<struct<doc_tokens:long,start:long,length:long,ids_crc32:long"
                  + ",ids:array<int>" * keep_ids + ">>")
     def cut(texts: pa.Array) -> pa.Array:
-        own, last = fast_encoder(settings.value), end_id.to_bytes(4, "little")
+        own, last = kept(fast_encoder, settings.value), end_id.to_bytes(4, "little")
         out = []
         for value in texts:
             data = own.encode(value.as_py() or "") + last

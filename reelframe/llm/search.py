@@ -9,7 +9,6 @@ all documents, so the shards' lists merge exactly.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections import Counter
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.saved import saved
-from reelframe.llm.tokens import Recent
+from reelframe.llm.tokens import Recent, kept
 
 K1, B = 1.2, 0.75
 SHARD_TERMS = 2_500_000  # distinct terms of a shard's documents, summed, about
@@ -109,18 +108,12 @@ class Shard:
         return list(zip(able[order].tolist(), scores[order].tolist()))
 
 
-@functools.lru_cache(maxsize=1)
-def worker_words() -> Recent:
-    """The hashes of the words that this worker has seen."""
-    return Recent(MEMO)
-
-
 def counted_terms(df: DataFrame, key: str, text: str) -> DataFrame:
     """key, _text (a hash of the text), n_words and _terms: each distinct
     lower-cased word as a 64-bit hash, with its count."""
     @F.arrow_udf("n_words int, terms array<struct<term:long,tf:int>>")
     def count(texts: pa.Array) -> pa.Array:
-        memo, sizes, ends, terms, counts = worker_words(), [], [0], [], []
+        memo, sizes, ends, terms, counts = kept(Recent, MEMO), [], [0], [], []
         for value in texts:
             found = Counter(_WORD.findall((value.as_py() or "").lower()))
             new = memo.lacking(set(found))

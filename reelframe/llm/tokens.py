@@ -14,6 +14,7 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Callable
 
 import tiktoken
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -217,6 +218,12 @@ class RankEncoder:
 
 
 @functools.lru_cache(maxsize=1)
+def kept(make: Callable, *args):
+    """What make(*args) returns, kept by this worker for its next batches.  Only
+    the latest is, so that operators that run after each other don't add up."""
+    return make(*args)
+
+
 def fast_encoder(settings: str) -> RankEncoder | Encoder:
-    """The worker's fastest encoder for these settings, built once."""
+    """The fastest encoder for these settings."""
     return RankEncoder(settings) if RankEncoder.suits(settings) else Encoder(settings)

@@ -6,7 +6,6 @@ from short factor vectors, so that two harmless words can count together.
 
 from __future__ import annotations
 
-import functools
 import re
 import zlib
 from array import array
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.byte_bpe import struct_array
-from reelframe.llm.tokens import Recent
+from reelframe.llm.tokens import Recent, kept
 
 FEATURES = 1 << 18
 FACTORS = 4
@@ -49,12 +48,6 @@ class Terms:
         return np.unique(np.frombuffer(b"".join(map(self.memo.known.__getitem__, words)), np.int32))
 
 
-@functools.lru_cache(maxsize=1)
-def worker_terms() -> Terms:
-    """The terms that this worker has seen, for all its batches."""
-    return Terms()
-
-
 @dataclass
 class FactorizationMachine:
     """logit = bias + sum of weights + sum over pairs of factor products,
@@ -124,7 +117,7 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
 
     @F.arrow_udf("array<int>")
     def hashed(texts: pa.Array) -> pa.Array:
-        own = worker_terms()
+        own = kept(Terms)
         return pa.array([own.of(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     # The chosen labels are bounded by `rows`, so each task can hold them.
@@ -150,11 +143,11 @@ def score(df: DataFrame, model: FactorizationMachine, text: str = "text",
 
     @F.arrow_udf("score double, predicted int")
     def scores(texts: pa.Array) -> pa.Array:
-        own = worker_terms()
+        own = kept(Terms)
         values = [shared.value.score(own.of(t.as_py())) for t in texts]
         return struct_array([(v, int(v >= threshold)) for v in values],
                             [("score", pa.float64()), ("predicted", pa.int32())])
 
-    kept = [c for c in df.columns if c not in ("score", "predicted")]
-    own = unused(kept)
-    return df.select(*kept, scores(F.col(text)).alias(own)).select(*kept, f"{own}.*")
+    columns = [c for c in df.columns if c not in ("score", "predicted")]
+    own = unused(columns)
+    return df.select(*columns, scores(F.col(text)).alias(own)).select(*columns, f"{own}.*")
