@@ -9,7 +9,7 @@ import tempfile
 
 import duckdb
 
-TABLES = ("catalog_raw", "seed_lists", "scoring_requests", "type_predictions", "stop_terms")
+TABLES = ("catalog_raw", "seed_lists", "scoring_requests", "type_predictions", "stop_terms", "documents")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
