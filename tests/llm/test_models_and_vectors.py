@@ -66,6 +66,15 @@ def test_phrase_index_counts_every_phrase():
             assert dict(zip(map(tuple, found.words), found.n)) == Counter(r for r in runs if 0 not in r)
 
 
+def test_long_texts_are_indexed_in_stretches():
+    """Each word comes once, and a stretch ends with the piece that fills it."""
+    words = np.array([1, 2, 0, 3, 4, 5, 6, 7, 8, 0, 9, 0, 0, 1, 2])
+    parts = list(phrases.stretches(words, 3))
+    assert np.array_equal(np.concatenate(parts), words)
+    assert [len(part) for part in parts] == [3, 7, 3, 2]
+    assert not list(phrases.stretches(words[:0], 3))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_collocations_equal_sql(spark, folder, monkeypatch):
     monkeypatch.setattr(phrases, "SHARD_WORDS", 20_000)
