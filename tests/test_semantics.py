@@ -209,6 +209,12 @@ def test_tfidf_and_cosine_worked_example(spark):
     assert all(a != b for a, b in scores)
 
 
+def test_terms_are_counted_within_rows(spark):
+    counts = R.term_counts(base_rows(spark, ["aa bb b", "bb aa bb", ""]))
+    assert {(r.row_id, r.term): r.tf for r in counts.collect()} == {(1, "aa"): 1, (1, "bb"): 1, (2, "aa"): 1, (2, "bb"): 2}
+    assert "hashpartitioning" not in counts._jdf.queryExecution().toString()
+
+
 def test_seed_without_terms_gets_lowest_other_rows(spark):
     base, _, w = weights_of(spark, ["", "aa bb", "cc dd", "ee ff", "gg hh"])
     seeds = spark.createDataFrame([(7, 1)], "seed_id long, row_id long")
