@@ -215,6 +215,16 @@ def test_terms_are_counted_within_rows(spark):
     assert "hashpartitioning" not in counts._jdf.queryExecution().toString()
 
 
+def test_term_weights_need_no_shuffle_of_postings(spark):
+    texts = ["aa bb b", "aa cc aa the", "aa bb bb", "", "the", "zz"]
+    base, vocab, w = weights_of(spark, texts, ["the"])
+    own = R.tfidf_weights(base, None, vocab)
+    want = {(r.row_id, r.term): r.weight for r in w.collect()}
+    assert {(r.row_id, r.term): r.weight for r in own.collect()} == pytest.approx(want)
+    assert R.tfidf_weights(base, None, vocab.limit(0)).count() == 0
+    assert "hashpartitioning" not in own._jdf.queryExecution().toString()
+
+
 def test_seed_without_terms_gets_lowest_other_rows(spark):
     base, _, w = weights_of(spark, ["", "aa bb", "cc dd", "ee ff", "gg hh"])
     seeds = spark.createDataFrame([(7, 1)], "seed_id long, row_id long")
