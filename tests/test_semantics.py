@@ -15,6 +15,7 @@ from reelframe.operators import columns as C
 from reelframe.operators import explore as E
 from reelframe.operators import features as FE
 from reelframe.operators import metrics as MT
+from reelframe.operators import seed_scores
 from reelframe.operators import similarity as R
 from reelframe.operators import trend as T
 
@@ -225,6 +226,32 @@ def test_term_weights_need_no_shuffle_of_postings(spark):
     assert "hashpartitioning" not in own._jdf.queryExecution().toString()
 
 
+def test_seeds_are_scored_where_the_titles_lie(spark, monkeypatch):
+    genres = ["A, B", "A", "C, A, B", "", "B , C"]
+    base = base_rows(spark, [f"{g}, w{i % 7} w{i % 5}" for i, g in enumerate(genres * 8)]).repartition(3)
+    vectors = R.title_vectors(base, R.build_vocabulary(R.term_counts(base))).localCheckpoint()
+    w = R.postings(vectors).localCheckpoint()
+    seeds = spark.createDataFrame([(100 + i, 1 + i % 6) for i in range(9)], "seed_id long, row_id long")
+    a, b = w.alias("a"), w.alias("b")
+    want = (a.join(b, "term").filter("a.row_id <> b.row_id").groupBy(F.col("a.row_id").alias("x"), F.col("b.row_id").alias("y"))
+            .agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("score")))
+    want = {(s.seed_id, r.y): r.score for r in want.collect() for s in seeds.collect() if s.row_id == r.x}
+    monkeypatch.setattr(seed_scores, "PAIRS_TOGETHER", 10)
+    for together in (5000, 2):
+        monkeypatch.setattr(seed_scores, "SEEDS_TOGETHER", together)
+        pairs = R.seed_cosine_scores(vectors, seeds, genres=True)
+        assert {(r.seed_id, r.row_id): r.score for r in pairs.collect()} == pytest.approx(want)
+        overlaps = R.genre_overlap(pairs, base, seeds=seeds)
+        plain = R.genre_overlap(pairs.drop("shared_genres"), base, seeds=seeds)
+        assert {tuple(r) for r in overlaps.collect()} == {tuple(r) for r in plain.collect()}
+        # Pairs are only joined with broadcast seeds, so none is shuffled.
+        assert "SortMergeJoin" not in overlaps._jdf.queryExecution().executedPlan().toString()
+        best = R.recommend_similar(vectors, seeds, base, 4)
+        order = {s: sorted((-round(v, 9), y) for (x, y), v in want.items() if x == s)[:4] for s, _ in want}
+        assert sorted((r.seed_id, r["rank"], r.row_id) for r in best.collect()) == sorted(
+            (s, i + 1, y) for s, rows in order.items() for i, (_, y) in enumerate(rows))
+
+
 def test_seed_without_terms_gets_lowest_other_rows(spark):
     base, _, w = weights_of(spark, ["", "aa bb", "cc dd", "ee ff", "gg hh"])
     seeds = spark.createDataFrame([(7, 1)], "seed_id long, row_id long")
