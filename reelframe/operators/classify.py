@@ -21,9 +21,9 @@ from reelframe.operators import features as FE
 from reelframe.operators.metrics import classification_metrics
 
 # How MLlib schedules tree growth: more memory per pass lets it grow more
-# nodes per pass over the data, and cached node ids spare deep trees a walk
-# from the root on every level.
-TREE_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+# nodes per pass over the data.  Node ids aren't cached: that would store a
+# number for each row and tree, again on every level.
+TREE_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": False}
 
 
 def max_bins_for(dictionary: DataFrame | None, floor: int = 32) -> int:

@@ -175,6 +175,19 @@ def test_country_counts_whole_and_first(spark):
     assert firsts == {"X": 2, "Unknown": 1}
 
 
+def test_repeats_are_dropped_without_shuffling_other_rows(spark):
+    rows = [{"row_id": i, "show_id": f"s{i}", "title": f"T{i}"} for i in range(40)]
+    # Nulls don't change a hash: these two share one, and are no copies.
+    rows += [{"row_id": 50, "director": "x"}, {"row_id": 51, "cast": "x"}]
+    rows += [{**rows[3], "row_id": 60}, {**rows[3], "row_id": 2_000}, {**rows[40], "row_id": 61}]
+    raw = raw_rows(spark, rows)
+    found = CL.drop_exact_duplicates(raw)
+    assert sorted(r.row_id for r in found.collect()) == [*range(40), 50, 51]
+    grouped = CL.drop_exact_duplicates(raw.filter("row_id < 40"))
+    assert grouped.count() == 40
+    assert "LeftAnti" in found._jdf.queryExecution().executedPlan().toString()
+
+
 # --- similarity -----------------------------------------------------------
 
 def base_rows(spark, texts, types=None):
