@@ -367,3 +367,16 @@ def test_search_asks_for_every_term(spark, monkeypatch):
         got = sorted((r for r in rows if r.query_id == q), key=lambda r: r["rank"])
         assert [r.doc_id for r in got] == best
         assert [r.score for r in got] == pytest.approx([scores[d] for d in best])
+
+
+def test_search_copies_no_query_to_each_shard(spark, monkeypatch):
+    """With many small shards and passes, a task still returns k documents a query at most."""
+    texts = [" ".join(f"w{i * j % 37}" for j in range(12)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id long, text string").repartition(6)
+    asked = docs.filter("doc_id % 10 = 0")
+    whole = sorted(map(tuple, search.search(docs, asked, k=3).collect()))
+    monkeypatch.setattr(search, "SHARD_TERMS", 50)
+    monkeypatch.setattr(search, "QUERY_TERMS", 100)
+    found = search.search(docs, asked, k=3)
+    assert sorted(map(tuple, found.collect())) == whole and len(whole) == 3 * 30
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
