@@ -11,8 +11,10 @@ from reelframe.operators import profile as P
 from reelframe.operators import similarity as R
 from reelframe.plans import jobs as J
 from reelframe.plans import queries as Q
+from reelframe.session import workspace
 from reelframe.streaming import catalog_stream as ST
-from tests.test_semantics import raw_rows
+from tests.test_plans import plan_text
+from tests.test_semantics import base_rows, raw_rows
 
 
 def test_quotas_of_ten_billion_rows(spark):
@@ -67,3 +69,27 @@ def test_film_ratings_with_tv_genres(spark):
     found = P.rating_genre_conflicts(spark.createDataFrame(rows, "row_id long, type string, rating string, genres array<string>"))
     assert sorted(map(tuple, found.collect())) == [
         (1, S.MOVIE, "R", "TV Comedies", True, 2), (4, S.SHOW, "PG", "TV Dramas", False, 1), (7, S.MOVIE, "G", "TV A", False, 2)]
+
+
+def test_saved_weights_repeat_few_values(spark, tables):
+    """The saved table holds each weight before scaling, which compresses."""
+    Q.tfidf_weights(spark, tables)
+    root = workspace(spark, tables, Q.WEIGHTS_LAYOUT)
+    saved = spark.read.parquet(f"{root}/*/*/weights/versions/*").select(F.explode("weights").alias("w"))
+    assert saved.distinct().count() < saved.count() / 20
+    norms = Q.tfidf_weights(spark, tables).groupBy("row_id").agg(F.sum(F.col("weight") ** 2).alias("s"))
+    assert norms.filter(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_catalog_is_not_shuffled_for_a_few_recommendations(spark):
+    base = base_rows(spark, ["aa bb", "aa cc", "aa bb bb", "cc dd"])
+    weights = R.title_vectors(base, R.build_vocabulary(R.term_counts(base)))
+    seeds = spark.createDataFrame([(7, 1), (8, 4)], "seed_id long, row_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the catalog were large
+    try:
+        detailed = R.recommend_similar(weights, seeds, base, 2).join(base.select("row_id", "title"), "row_id")
+        for found in (detailed, R.recommend_diverse(weights, seeds, base, 1)):
+            assert "SortMergeJoin" not in plan_text(found) and found.select("seed_id").distinct().count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
